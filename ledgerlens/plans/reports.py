@@ -33,9 +33,23 @@ from ledgerlens.sources.tables import Tables
 TOP_CUSTOMERS_LIMIT = 10
 
 
-def _as_date(as_of: _dt.date | str | None) -> Column:
+def books_close_date(orders: DataFrame) -> Column:
+    """First day of the month after the latest order: the close of the books.
+
+    Used as the default reporting date, so a report over a stored snapshot
+    gives the same answer whatever day it runs.  Computed once, as a scalar
+    subquery over a one-row aggregate.
+    """
+    return orders.agg(
+        F.add_months(F.trunc(F.max("order_date"), "month"), 1).alias("as_of")
+    ).scalar()
+
+
+def _as_date(as_of: _dt.date | str | Column | None, orders: DataFrame) -> Column:
     if as_of is None:
-        return F.current_date()
+        return books_close_date(orders)
+    if isinstance(as_of, Column):
+        return as_of
     return F.lit(str(as_of)).cast("date")
 
 
@@ -153,12 +167,14 @@ def paid_per_invoice(payments: DataFrame) -> DataFrame:
 
 
 def overdue_invoices(invoices: DataFrame, orders: DataFrame, customers: DataFrame,
-                     payments: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
+                     payments: DataFrame, as_of: _dt.date | str | Column | None = None) -> DataFrame:
     """Invoices past due, not marked exactly 'paid', with a positive balance.
 
-    ``as_of`` defaults to today.  Payments count whatever their date.
+    ``as_of`` defaults to the close of the books (see ``books_close_date``);
+    pass ``F.current_date()`` to report against today.  Payments count
+    whatever their date.
     """
-    as_of_col = _as_date(as_of)
+    as_of_col = _as_date(as_of, orders)
     due = invoices.filter((F.col("due_date") < as_of_col) & (F.col("status") != "paid")).select(
         F.col("id").alias("invoice_id"), "invoice_number", "order_id", "due_date", "total_amount"
     )
