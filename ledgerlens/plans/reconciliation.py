@@ -44,11 +44,11 @@ def revenue_reconciliation(t: Tables) -> DataFrame:
          for name, df in totals.items()],
     )
     base = rows.filter(F.col("report_name") == "monthly_gross_profit").select(
-        F.col("total_revenue").alias("base"))
-    return rows.crossJoin(F.broadcast(base)).select(
+        "total_revenue").scalar()
+    return rows.select(
         "report_name",
         "total_revenue",
-        (F.col("base") - F.col("total_revenue")).cast(MONEY_SUM).alias("gap"),
+        (base - F.col("total_revenue")).cast(MONEY_SUM).alias("gap"),
     )
 
 
