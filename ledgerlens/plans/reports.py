@@ -196,6 +196,11 @@ def overdue_invoices(invoices: DataFrame, orders: DataFrame, customers: DataFram
 def stock_levels(movements: DataFrame, products: DataFrame) -> DataFrame:
     """Signed stock per (code, name, category, min_stock), lowest first."""
     per_product = movements.groupBy("product_id").agg(F.sum("quantity").alias("stock"))
+    return stock_levels_from_totals(per_product, products)
+
+
+def stock_levels_from_totals(per_product: DataFrame, products: DataFrame) -> DataFrame:
+    """Stock levels from per-product stock totals (columns product_id, stock)."""
     return (
         per_product.join(
             products.select(F.col("id").alias("product_id"), "code", "name", "category",
