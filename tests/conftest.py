@@ -52,3 +52,10 @@ def sf0001() -> str:
 @pytest.fixture()
 def workdir():
     return tempfile.mkdtemp(prefix="ledgerlens-run-")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def checked_dir(request) -> str:
+    """Tables the reference-SQL comparisons run on: a regular scale and the
+    small copy with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), request.param)

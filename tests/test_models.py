@@ -29,9 +29,9 @@ FEATURE_JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(FEATURE_JOBS))
-def test_features_match_sql(spark, sf001, name):
-    df = FEATURE_JOBS[name](spark, sf001)
-    cols, want = run_sql(sf001, sql_text(name))
+def test_features_match_sql(spark, checked_dir, name):
+    df = FEATURE_JOBS[name](spark, checked_dir)
+    cols, want = run_sql(checked_dir, sql_text(name))
     assert df.columns == cols
     assert_same_rows(df.collect(), want)
 

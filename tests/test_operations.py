@@ -35,9 +35,9 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_sql(spark, sf001, name):
-    df = JOBS[name](spark, sf001)
-    cols, want = run_sql(sf001, sql_text(name))
+def test_matches_sql(spark, checked_dir, name):
+    df = JOBS[name](spark, checked_dir)
+    cols, want = run_sql(checked_dir, sql_text(name))
     assert df.columns == cols
     assert_same_rows(df.collect(), want)
 

@@ -35,16 +35,16 @@ UNORDERED = {
 
 
 @pytest.mark.parametrize("name", sorted(ORDERED))
-def test_report_matches_sql_in_order(spark, sf001, name):
-    df = ORDERED[name](spark, sf001)
-    cols, want = run_sql(sf001, sql_text(name))
+def test_report_matches_sql_in_order(spark, checked_dir, name):
+    df = ORDERED[name](spark, checked_dir)
+    cols, want = run_sql(checked_dir, sql_text(name))
     assert df.columns == cols
     assert_same_rows(df.collect(), want, ordered=True)
 
 
 @pytest.mark.parametrize("name", sorted(UNORDERED))
-def test_model_matches_sql(spark, sf001, name):
-    df = UNORDERED[name](spark, sf001)
-    cols, want = run_sql(sf001, sql_text(name))
+def test_model_matches_sql(spark, checked_dir, name):
+    df = UNORDERED[name](spark, checked_dir)
+    cols, want = run_sql(checked_dir, sql_text(name))
     assert df.columns == cols
     assert_same_rows(df.collect(), want)
