@@ -33,15 +33,17 @@ def _confusion(df: DataFrame, label: str, prediction: str) -> DataFrame:
     counts = df.groupBy(F.col(label).alias("_l"), F.col(prediction).alias("_p")).agg(
         F.count(F.lit(1)).alias("_n")
     )
+    def total(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0))
+
     rows = []
     for cls in BINARY_LABELS:
         rows.append(
             counts.agg(
                 F.lit(cls).alias("label"),
-                F.coalesce(F.sum(F.when(F.col("_l") == cls, F.col("_n"))), F.lit(0)).alias("support"),
-                F.coalesce(F.sum(F.when(F.col("_p") == cls, F.col("_n"))), F.lit(0)).alias("predicted"),
-                F.coalesce(F.sum(F.when((F.col("_l") == cls) & (F.col("_p") == cls), F.col("_n"))),
-                           F.lit(0)).alias("correct"),
+                total(F.col("_l") == cls).alias("support"),
+                total(F.col("_p") == cls).alias("predicted"),
+                total((F.col("_l") == cls) & (F.col("_p") == cls)).alias("correct"),
             )
         )
     return rows[0].unionByName(rows[1])

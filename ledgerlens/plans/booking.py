@@ -20,7 +20,8 @@ from ledgerlens.sources.sinks import append_batch, replace_table
 from ledgerlens.sources.tables import Tables, table_path
 
 
-def current_rows_job(spark: SparkSession, tables_dir: str, table: str = "sales_orders") -> DataFrame:
+def current_rows_job(spark: SparkSession, tables_dir: str,
+                     table: str = "sales_orders") -> DataFrame:
     return Tables(spark, tables_dir).current(table)
 
 
@@ -55,7 +56,8 @@ def price_order_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def derive_invoices_job(spark: SparkSession, tables_dir: str, terms_days: int = 30,
                         status: str = "unpaid") -> DataFrame:
     t = Tables(spark, tables_dir)
-    return rules.derive_invoices(t.current("sales_orders"), t.current("sales_order_items"),
+    return rules.derive_invoices(t.current("sales_orders"),
+                                 t.current_on("sales_order_items", "order_id"),
                                  terms_days=terms_days, status=status,
                                  checkpoint_fallback=_checkpoints(spark, tables_dir))
 
@@ -66,8 +68,10 @@ def derive_payments_job(spark: SparkSession, tables_dir: str, fraction: float =
 
 def post_inventory_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return rules.post_inventory_ledger(t.current("purchase_orders"), t.current("purchase_order_items"),
-                                       t.current("sales_orders"), t.current("sales_order_items"))
+    return rules.post_inventory_ledger(
+        t.current("purchase_orders"), t.current_on("purchase_order_items", "order_id"),
+        t.current("sales_orders"), t.current_on("sales_order_items", "order_id"),
+    )
 
 
 def serviceable_items_job(spark: SparkSession, tables_dir: str, category: str = "machine",
@@ -124,5 +128,5 @@ def book_purchase_orders_job(spark: SparkSession, tables_dir: str,
     t = Tables(spark, tables_dir)
     ws = workspace or os.path.join(default_workspace(spark, tables_dir), "booking")
     return book_purchase_orders(spark, t.current("purchase_orders"),
-                                t.current("purchase_order_items"), ws)
+                                t.current_on("purchase_order_items", "order_id"), ws)
 

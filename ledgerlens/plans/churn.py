@@ -123,7 +123,7 @@ class ChurnRun:
         self.workspace = workspace or os.path.join(default_workspace(spark, tables_dir), "churn")
         chk = os.path.join(self.workspace, "checkpoints")
         summary = customer_order_summary(t.current("customers"), t.current("sales_orders"),
-                                         t.current("sales_order_items"))
+                                         t.current_on("sales_order_items", "order_id"))
         self.industry_codes = category_codes(summary, "industry", checkpoint_fallback=chk)
         self.city_codes = category_codes(summary, "city", checkpoint_fallback=chk)
         self.features = churn_features(churn_labels(summary), self.industry_codes,
@@ -178,7 +178,7 @@ def score_churn_risk(spark: SparkSession, tables_dir: str, folder: str) -> DataF
     industry = spark.read.parquet(os.path.join(folder, "industry_codes"))
     city = spark.read.parquet(os.path.join(folder, "city_codes"))
     summary = customer_order_summary(t.current("customers"), t.current("sales_orders"),
-                                     t.current("sales_order_items"))
+                                     t.current_on("sales_order_items", "order_id"))
     features = churn_features(churn_labels(summary), industry, city)
     scored = model.transform(features)
     return scored.select(
@@ -193,7 +193,7 @@ def score_churn_risk(spark: SparkSession, tables_dir: str, folder: str) -> DataF
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return customer_order_summary(t.current("customers"), t.current("sales_orders"),
-                                  t.current("sales_order_items"))
+                                  t.current_on("sales_order_items", "order_id"))
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:

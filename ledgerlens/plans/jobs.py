@@ -39,7 +39,8 @@ def build_models(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
     publish all five under their names, replacing earlier versions."""
     customers = models.stg_customers(t.current("customers"))
     products = models.stg_products(t.current("products"))
-    sales = models.stg_sales(t.current("sales_orders"), t.current("sales_order_items"))
+    sales = models.stg_sales(t.current("sales_orders"),
+                             t.current_on("sales_order_items", "order_id"))
     built = {
         "stg_customers": customers,
         "stg_products": products,
@@ -67,23 +68,26 @@ def build_models_job(spark: SparkSession, tables_dir: str, folder: str | None =
 def business_reports(t: Tables, as_of: _dt.date | str | Column | None = None) -> dict[str, DataFrame]:
     """The ten reports over one snapshot of the tables and one as_of date."""
     orders, items = t.current("sales_orders"), t.current("sales_order_items")
+    # Lines that meet their orders are reduced within the order_id
+    # partitioning, which the join with orders then reuses.
+    order_lines = t.current_on("sales_order_items", "order_id")
     products, customers = t.current("products"), t.current("customers")
     return {
-        "monthly_gross_profit": reports.monthly_gross_profit(orders, items, products),
-        "top_customers": reports.top_customers(orders, items, customers),
+        "monthly_gross_profit": reports.monthly_gross_profit(orders, order_lines, products),
+        "top_customers": reports.top_customers(orders, order_lines, customers),
         "best_selling_products": reports.best_selling_products(items, products),
         "overdue_invoices": reports.overdue_invoices(
             t.current("invoices"), orders, customers, t.current("payments"), as_of),
         "stock_levels": reports.stock_levels(t.current("inventory_movements"), products),
         "salesperson_performance": reports.salesperson_performance(
-            orders, items, t.current("employees")),
+            orders, order_lines, t.current("employees")),
         "supplier_delivery": reports.supplier_delivery(
             t.current("purchase_orders"), t.current("suppliers")),
         "monthly_operational_costs": reports.monthly_operational_costs(
             t.current("operational_costs")),
-        "revenue_by_industry": reports.revenue_by_industry(orders, items, customers),
+        "revenue_by_industry": reports.revenue_by_industry(orders, order_lines, customers),
         "monthly_net_profit": reports.monthly_net_profit(
-            orders, items, products, t.current("operational_costs")),
+            orders, order_lines, products, t.current("operational_costs")),
     }
 
 

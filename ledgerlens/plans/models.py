@@ -160,13 +160,13 @@ def stg_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stg_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return stg_sales(t.current("sales_orders"), t.current("sales_order_items"))
+    return stg_sales(t.current("sales_orders"), t.current_on("sales_order_items", "order_id"))
 
 
 def mart_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return mart_revenue(
-        stg_sales(t.current("sales_orders"), t.current("sales_order_items")),
+        stg_sales(t.current("sales_orders"), t.current_on("sales_order_items", "order_id")),
         stg_products(t.current("products")),
         stg_customers(t.current("customers")),
     )

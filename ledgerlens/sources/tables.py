@@ -35,19 +35,21 @@ def current_rows(df: DataFrame, has_versions: bool | None = None) -> DataFrame:
     Tables that carry ``created_at`` may hold several versions of an id (an
     order re-sent with a new status); the version with the greatest
     ``created_at`` is current, and rows equal in ``id`` and ``created_at`` are
-    identical copies.  Other tables repeat only whole rows.  Kept rows are not
-    altered.
-
-    Plan shape: versioned tables use ``row_number() = 1`` over ``id``, which
-    Spark plans with a partial group limit before the shuffle, so repeats are
-    dropped map-side; unversioned tables use a keyed de-duplication that also
-    aggregates partially.  Ids are near-unique, so neither shuffle is skewed.
+    identical copies.  Other tables repeat only whole rows, so any row of an
+    id will do.  Kept rows are not altered.
+
+    Plan shape: ``row_number() = 1`` over ``id``, which Spark plans with a
+    partial group limit before the shuffle, so repeats are dropped map-side
+    and only the columns a query uses are read (a keyed de-duplication with
+    ``first()`` would fall back to sort-based aggregation, and ``distinct()``
+    would read every column).  Ids are near-unique, so the shuffle on ``id``
+    has no hot key.
     """
     if has_versions is None:
         has_versions = "created_at" in df.columns
-    if not has_versions:
-        return df.dropDuplicates(["id"])
-    latest_first = Window.partitionBy("id").orderBy(F.col("created_at").desc())
+    latest_first = Window.partitionBy("id").orderBy(
+        F.col("created_at").desc() if has_versions else F.col("id")
+    )
     return (
         df.withColumn("_version_rank", F.row_number().over(latest_first))
         .filter(F.col("_version_rank") == 1)
@@ -71,3 +73,24 @@ class Tables:
 
     def current(self, name: str) -> DataFrame:
         return current_rows(self.raw(name), spec(name).has_versions)
+
+    def current_on(self, name: str, key: str) -> DataFrame:
+        """Current rows of a table whose repeats are whole-row copies,
+        hash-partitioned on ``key`` (a column copies share).
+
+        Copies of a row agree on ``key``, so de-duplicating within the
+        ``key`` partitioning gives the same rows as ``current``, and a later
+        join or aggregation on ``key`` reuses that partitioning: the table is
+        shuffled once instead of twice.  A NULL ``key`` is kept; an inner join
+        on ``key`` filters it out before the shuffle.
+        """
+        table = spec(name)
+        if table.has_versions:
+            return self.current(name)
+        by_key = Window.partitionBy(key, "id").orderBy("id")
+        return (
+            self.raw(name).repartition(key)
+            .withColumn("_version_rank", F.row_number().over(by_key))
+            .filter(F.col("_version_rank") == 1)
+            .drop("_version_rank")
+        )
