@@ -88,3 +88,23 @@ def ledger_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame
     t = Tables(spark, tables_dir)
     return ledger_reconciliation(t.current("inventory_movements"),
                                  post_inventory_ledger_job(spark, tables_dir))
+
+
+def stock_valuation(movements: DataFrame, products: DataFrame) -> DataFrame:
+    """Stock on hand per (product, warehouse) valued at the product's current
+    cost price.  Movements are summed per (product, warehouse) first, so the
+    product join sees one row per site; products without a cost are valued 0.
+    Negative stock gives a negative value, flagging oversold items.
+    """
+    per_site = stock_by_warehouse(movements)
+    cost = products.select(F.col("id").alias("product_id"), "code", "cost_price")
+    return per_site.join(cost, "product_id", "inner").select(
+        "product_id", "code", "warehouse_id", "stock",
+        (F.col("stock") * F.coalesce(F.col("cost_price"), F.lit(0).cast("decimal(12,2)")))
+        .cast("decimal(38,2)").alias("stock_value"),
+    )
+
+
+def stock_valuation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return stock_valuation(t.current("inventory_movements"), t.current("products"))

@@ -328,6 +328,30 @@ def monthly_net_profit(orders: DataFrame, items: DataFrame, products: DataFrame,
     )
 
 
+def product_margin_by_month(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per (order month, product): units, revenue, cost at current cost price,
+    margin and margin ratio (margin / revenue, NULL when revenue is 0).
+
+    The product view of the gross profit report: its revenue and cost sum to
+    that report's per-month figures.
+    """
+    return (
+        monthly_product_sales(orders, items)
+        .join(products.select(F.col("id").alias("product_id"), "code", "cost_price"),
+              "product_id", "inner")
+        .select(
+            "month", "product_id", "code",
+            F.col("quantity").cast("bigint").alias("total_quantity"),
+            F.col("revenue").alias("revenue"),
+            (F.col("quantity") * F.col("cost_price")).cast(MONEY_SUM).alias("cost"),
+        )
+        .withColumn("margin", (F.col("revenue") - F.col("cost")).cast(MONEY_SUM))
+        .withColumn("margin_ratio", F.when(F.col("revenue") != 0,
+                                           exact_mean(F.col("margin"), F.col("revenue"))))
+        .orderBy("month", "product_id")
+    )
+
+
 # Jobs reading the stored tables under a folder.
 
 def monthly_gross_profit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -392,3 +416,11 @@ def monthly_net_profit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         t.current("sales_orders"), t.current_on("sales_order_items", "order_id"), t.current("products"),
         t.current("operational_costs"),
     )
+
+
+def product_margin_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return product_margin_by_month(
+        t.current("sales_orders"), t.current_on("sales_order_items", "order_id"),
+        t.current("products"),
+    )

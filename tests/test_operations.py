@@ -31,6 +31,7 @@ JOBS = {
     "stock_history": inventory.stock_history_job,
     "ledger_reconciliation": inventory.ledger_reconciliation_job,
     "revenue_reconciliation": reconciliation.revenue_reconciliation_job,
+    "stock_valuation": inventory.stock_valuation_job,
 }
 
 

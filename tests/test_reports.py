@@ -23,6 +23,7 @@ ORDERED = {
     "monthly_operational_costs": reports.monthly_operational_costs_job,
     "revenue_by_industry": reports.revenue_by_industry_job,
     "monthly_net_profit": reports.monthly_net_profit_job,
+    "product_margin_by_month": reports.product_margin_by_month_job,
 }
 
 UNORDERED = {
