@@ -6,7 +6,7 @@ import functools
 
 import pytest
 
-from ledgerlens.plans import booking, checks, inventory, receivables, reconciliation
+from ledgerlens.plans import booking, checks, inventory, jobs, receivables, reconciliation
 from ledgerlens.plans.sql import sql_text
 from tests.oracle import assert_same_rows, run_sql
 
@@ -32,6 +32,7 @@ JOBS = {
     "ledger_reconciliation": inventory.ledger_reconciliation_job,
     "revenue_reconciliation": reconciliation.revenue_reconciliation_job,
     "stock_valuation": inventory.stock_valuation_job,
+    "load_raw_tables": jobs.load_raw_tables_job,
 }
 
 
