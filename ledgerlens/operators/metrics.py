@@ -77,9 +77,9 @@ def classification_summary(df: DataFrame, label: str, prediction: str) -> DataFr
     stats = report.agg(
         total.alias("n"),
         F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
-        (F.sum(F.col("precision") * F.col("support")) / total).alias("wp"),
-        (F.sum(F.col("recall") * F.col("support")) / total).alias("wr"),
-        (F.sum(F.col("f1") * F.col("support")) / total).alias("wf"),
+        F.try_divide(F.sum(F.col("precision") * F.col("support")), total).alias("wp"),
+        F.try_divide(F.sum(F.col("recall") * F.col("support")), total).alias("wr"),
+        F.try_divide(F.sum(F.col("f1") * F.col("support")), total).alias("wf"),
     )
     n_all = df.agg(F.count(F.lit(1))).scalar()
     n_ok = df.agg(F.count_if(F.col(label) == F.col(prediction))).scalar()
