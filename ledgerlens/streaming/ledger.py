@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators.load_rules import purchase_movements, sale_movements
 from ledgerlens.session import default_workspace
+from ledgerlens.sources.sinks import replace_table
 from ledgerlens.sources.tables import Tables
 from ledgerlens.streaming.sources import stream_table
 
@@ -42,10 +43,16 @@ def stream_inventory_ledger(spark: SparkSession, sales_location: str, purchase_l
     """Post what has arrived and return the ledger appended so far."""
     t = Tables(spark, tables_dir)
     ledger = os.path.join(folder, "ledger")
+    # Order headers are complete before the streams start: reduce them to
+    # current rows once instead of in every micro-batch.
+    sales_orders = replace_table(t.current("sales_orders").select("id", "order_date"),
+                                 os.path.join(folder, "sales_orders"))
+    purchase_orders = replace_table(t.current("purchase_orders").select("id", "order_date"),
+                                    os.path.join(folder, "purchase_orders"))
     start_inventory_ledger(
         stream_table(spark, sales_location, "sales_order_items", files_per_batch),
         stream_table(spark, purchase_location, "purchase_order_items", files_per_batch),
-        t.current("sales_orders"), t.current("purchase_orders"),
+        sales_orders, purchase_orders,
         os.path.join(folder, "checkpoint"), ledger,
     ).awaitTermination()
     return spark.read.parquet(ledger)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.functions.columns import line_value, month_start
 from ledgerlens.session import default_workspace
 from ledgerlens.sources.schemas import MONEY_SUM
+from ledgerlens.sources.sinks import replace_table
 from ledgerlens.sources.tables import Tables
 from ledgerlens.streaming.sources import stream_table
 
@@ -57,9 +58,16 @@ def stream_monthly_gross_profit(spark: SparkSession, items_location: str, tables
                                 folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the stream over what has arrived and return the published table."""
     t = Tables(spark, tables_dir)
+    # Orders and products are complete before the stream starts: reduce them
+    # to current rows once, keeping only the columns the joins need, instead
+    # of in every micro-batch.
+    orders = replace_table(t.current("sales_orders").select("id", "order_date"),
+                           os.path.join(folder, "orders"))
+    products = replace_table(t.current("products").select("id", "cost_price"),
+                             os.path.join(folder, "products"))
     items = stream_table(spark, items_location, "sales_order_items", files_per_batch)
     output = os.path.join(folder, "monthly_gross_profit")
-    start_monthly_gross_profit(items, t.current("sales_orders"), t.current("products"),
+    start_monthly_gross_profit(items, orders, products,
                                os.path.join(folder, "checkpoint"), output).awaitTermination()
     return spark.read.parquet(output).select("month", "revenue", "cogs", "gross_profit") \
         .orderBy("month")

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.plans.reports import stock_levels_from_totals
 from ledgerlens.session import default_workspace
+from ledgerlens.sources.sinks import replace_table
 from ledgerlens.sources.tables import Tables
 from ledgerlens.streaming.sources import stream_table
 
@@ -50,7 +51,10 @@ def read_stock_levels(spark: SparkSession, output: str) -> DataFrame:
 def stream_stock_levels(spark: SparkSession, movements_location: str, tables_dir: str,
                         folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the stream over what has arrived and return the published levels."""
-    products = Tables(spark, tables_dir).current("products")
+    # The product table is complete before the stream starts: reduce it to
+    # current rows once, not in every micro-batch.
+    products = replace_table(Tables(spark, tables_dir).current("products"),
+                             os.path.join(folder, "products"))
     movements = stream_table(spark, movements_location, "inventory_movements", files_per_batch)
     output = os.path.join(folder, "stock_levels")
     start_stock_levels(movements, products, os.path.join(folder, "checkpoint"),
