@@ -57,7 +57,7 @@ def derive_invoices_job(spark: SparkSession, tables_dir: str, terms_days: int =
                         status: str = "unpaid") -> DataFrame:
     t = Tables(spark, tables_dir)
     return rules.derive_invoices(t.current("sales_orders"),
-                                 t.current_on("sales_order_items", "order_id"),
+                                 t.current("sales_order_items"),
                                  terms_days=terms_days, status=status,
                                  checkpoint_fallback=_checkpoints(spark, tables_dir))
 
@@ -69,8 +69,8 @@ def derive_payments_job(spark: SparkSession, tables_dir: str, fraction: float =
 def post_inventory_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return rules.post_inventory_ledger(
-        t.current("purchase_orders"), t.current_on("purchase_order_items", "order_id"),
-        t.current("sales_orders"), t.current_on("sales_order_items", "order_id"),
+        t.current("purchase_orders"), t.current("purchase_order_items"),
+        t.current("sales_orders"), t.current("sales_order_items"),
     )
 
 
@@ -128,5 +128,5 @@ def book_purchase_orders_job(spark: SparkSession, tables_dir: str,
     t = Tables(spark, tables_dir)
     ws = workspace or os.path.join(default_workspace(spark, tables_dir), "booking")
     return book_purchase_orders(spark, t.current("purchase_orders"),
-                                t.current_on("purchase_order_items", "order_id"), ws)
+                                t.current("purchase_order_items"), ws)
 

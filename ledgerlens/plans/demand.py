@@ -147,7 +147,7 @@ class DemandRun:
         self.workspace = workspace or os.path.join(default_workspace(spark, tables_dir), "demand")
         chk = os.path.join(self.workspace, "checkpoints")
         self.monthly = demand_monthly(t.current("sales_orders"),
-                                      t.current_on("sales_order_items", "order_id"),
+                                      t.current("sales_order_items"),
                                       t.current("products"))
         self.dictionary = category_codes(self.monthly, "category", checkpoint_fallback=chk)
         split = demand_split(demand_features(self.monthly, self.dictionary),
@@ -250,7 +250,7 @@ def forecast_next_month(monthly: DataFrame, model: PipelineModel,
 def _monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return demand_monthly(t.current("sales_orders"),
-                          t.current_on("sales_order_items", "order_id"), t.current("products"))
+                          t.current("sales_order_items"), t.current("products"))
 
 
 def demand_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,8 +79,8 @@ def stock_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_inventory_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return post_inventory_ledger(
-        t.current("purchase_orders"), t.current_on("purchase_order_items", "order_id"),
-        t.current("sales_orders"), t.current_on("sales_order_items", "order_id"),
+        t.current("purchase_orders"), t.current("purchase_order_items"),
+        t.current("sales_orders"), t.current("sales_order_items"),
     )
 
 

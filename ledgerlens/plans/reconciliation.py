@@ -23,21 +23,18 @@ def revenue_reconciliation(t: Tables) -> DataFrame:
     """Total revenue of each revenue report, and its gap to the gross-profit
     report, which keeps every line that has an order and a product."""
     orders, items = t.current("sales_orders"), t.current("sales_order_items")
-    # Lines that only meet their orders are reduced within the order_id
-    # partitioning, which the join with orders then reuses.
-    order_lines = t.current_on("sales_order_items", "order_id")
     products, customers = t.current("products"), t.current("customers")
     totals = {
-        "monthly_gross_profit": reports.monthly_gross_profit(orders, order_lines, products)
+        "monthly_gross_profit": reports.monthly_gross_profit(orders, items, products)
         .agg(money_sum("revenue").alias("t")),
         "best_selling_products": reports.best_selling_products(items, products)
         .agg(money_sum("total_revenue").alias("t")),
         "salesperson_performance": reports.salesperson_performance(
-            orders, order_lines, t.current("employees")).agg(money_sum("total_revenue").alias("t")),
-        "revenue_by_industry": reports.revenue_by_industry(orders, order_lines, customers)
+            orders, items, t.current("employees")).agg(money_sum("total_revenue").alias("t")),
+        "revenue_by_industry": reports.revenue_by_industry(orders, items, customers)
         .agg(money_sum("total_revenue").alias("t")),
         "mart_revenue": models.mart_revenue(
-            models.stg_sales(orders, order_lines), models.stg_products(products),
+            models.stg_sales(orders, items), models.stg_products(products),
             models.stg_customers(customers)).agg(money_sum("total_revenue").alias("t")),
     }
     rows = reduce(
@@ -102,7 +99,7 @@ def revenue_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFram
 def approx_buyers_by_industry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return approx_buyers_by_industry(t.current("sales_orders"),
-                                     t.current_on("sales_order_items", "order_id"),
+                                     t.current("sales_order_items"),
                                      t.current("customers"))
 
 

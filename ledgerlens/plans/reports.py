@@ -357,14 +357,14 @@ def product_margin_by_month(orders: DataFrame, items: DataFrame, products: DataF
 def monthly_gross_profit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return monthly_gross_profit(
-        t.current("sales_orders"), t.current_on("sales_order_items", "order_id"), t.current("products")
+        t.current("sales_orders"), t.current("sales_order_items"), t.current("products")
     )
 
 
 def top_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return top_customers(
-        t.current("sales_orders"), t.current_on("sales_order_items", "order_id"), t.current("customers")
+        t.current("sales_orders"), t.current("sales_order_items"), t.current("customers")
     )
 
 
@@ -390,7 +390,7 @@ def stock_levels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def salesperson_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return salesperson_performance(
-        t.current("sales_orders"), t.current_on("sales_order_items", "order_id"), t.current("employees")
+        t.current("sales_orders"), t.current("sales_order_items"), t.current("employees")
     )
 
 
@@ -406,14 +406,14 @@ def monthly_operational_costs_job(spark: SparkSession, tables_dir: str) -> DataF
 def revenue_by_industry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return revenue_by_industry(
-        t.current("sales_orders"), t.current_on("sales_order_items", "order_id"), t.current("customers")
+        t.current("sales_orders"), t.current("sales_order_items"), t.current("customers")
     )
 
 
 def monthly_net_profit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return monthly_net_profit(
-        t.current("sales_orders"), t.current_on("sales_order_items", "order_id"), t.current("products"),
+        t.current("sales_orders"), t.current("sales_order_items"), t.current("products"),
         t.current("operational_costs"),
     )
 
@@ -421,6 +421,6 @@ def monthly_net_profit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_margin_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return product_margin_by_month(
-        t.current("sales_orders"), t.current_on("sales_order_items", "order_id"),
+        t.current("sales_orders"), t.current("sales_order_items"),
         t.current("products"),
     )

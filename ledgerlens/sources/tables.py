@@ -73,24 +73,3 @@ class Tables:
 
     def current(self, name: str) -> DataFrame:
         return current_rows(self.raw(name), spec(name).has_versions)
-
-    def current_on(self, name: str, key: str) -> DataFrame:
-        """Current rows of a table whose repeats are whole-row copies,
-        hash-partitioned on ``key`` (a column copies share).
-
-        Copies of a row agree on ``key``, so de-duplicating within the
-        ``key`` partitioning gives the same rows as ``current``, and a later
-        join or aggregation on ``key`` reuses that partitioning: the table is
-        shuffled once instead of twice.  A NULL ``key`` is kept; an inner join
-        on ``key`` filters it out before the shuffle.
-        """
-        table = spec(name)
-        if table.has_versions:
-            return self.current(name)
-        by_key = Window.partitionBy(key, "id").orderBy("id")
-        return (
-            self.raw(name).repartition(key)
-            .withColumn("_version_rank", F.row_number().over(by_key))
-            .filter(F.col("_version_rank") == 1)
-            .drop("_version_rank")
-        )

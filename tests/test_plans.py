@@ -1,5 +1,5 @@
-"""Plan-shape guards: no Python in any query plan, pruned scans, and order
-lines shuffled once on their way to the order join."""
+"""Plan-shape guards: no Python in any query plan, pruned scans, and
+repeated rows collapsed in the map tasks before any shuffle."""
 
 from __future__ import annotations
 
@@ -31,16 +31,12 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "description" not in plan
 
 
-def test_order_lines_shuffle_once_before_the_order_join(spark, sf001):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = physical_plan(reports.top_customers_job(spark, sf001))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    line_scan = [seg for seg in plan.split("Exchange") if "sales_order_items.parquet" in seg]
-    # Exactly one exchange sits directly above the line scan.
-    assert len(line_scan) == 1
-    assert "PushedFilters: [IsNotNull(order_id)]" in plan
+def test_repeats_are_collapsed_before_the_shuffle(spark, sf001):
+    plan = physical_plan(reports.top_customers_job(spark, sf001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    line_branch = plan[plan.index("sales_order_items.parquet") - 1500:
+                       plan.index("sales_order_items.parquet")]
+    assert "Partial" in line_branch
 
 
 def test_training_frames_are_distributed_jobs(spark, sf001):
