@@ -12,9 +12,14 @@ from ledgerlens.plans import models, reports
 from ledgerlens.session import default_workspace
 from ledgerlens.sources.loader import load_raw_tables
 from ledgerlens.sources.sinks import publish_views, replace_table
-from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.tables import Snapshot, Tables
 
 MODEL_NAMES = ("stg_customers", "stg_products", "stg_sales", "mart_revenue", "mart_inventory")
+# Tables the ten reports read.
+REPORT_INPUTS = (
+    "customers", "products", "employees", "suppliers", "sales_orders", "sales_order_items",
+    "invoices", "payments", "purchase_orders", "inventory_movements", "operational_costs",
+)
 REPORT_NAMES = (
     "monthly_gross_profit", "top_customers", "best_selling_products", "overdue_invoices",
     "stock_levels", "salesperson_performance", "supplier_delivery", "monthly_operational_costs",
@@ -92,12 +97,15 @@ def run_business_reports(spark: SparkSession, t: Tables, folder: str,
                          as_of: _dt.date | str | Column | None = None) -> DataFrame:
     """Write each report to ``folder/<report>``, replacing the previous run.
 
-    Reports are written from their sorted plans: range-partitioned part
-    files in name order hold the rows in the report's order.  Returns each
-    report's row count, read back from what was written.
+    All ten reports read one snapshot of the current rows, written once under
+    ``folder/_snapshot``.  Reports are written from their sorted plans:
+    range-partitioned part files in name order hold the rows in the report's
+    order.  Returns each report's row count, read back from what was written.
     """
+    snapshot = Snapshot(spark, t.tables_dir, os.path.join(folder, "_snapshot"),
+                        list(REPORT_INPUTS))
     counts = []
-    for name, df in business_reports(t, as_of).items():
+    for name, df in business_reports(snapshot, as_of).items():
         stored = replace_table(df, os.path.join(folder, name))
         counts.append((name, stored.count()))
     return spark.createDataFrame(counts, "report_name string, row_count bigint")

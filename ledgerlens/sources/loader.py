@@ -37,6 +37,7 @@ QUARANTINE = "_quarantine"
 # Classification columns; prefixed so they cannot clash with table columns.
 STATUS = "_load_status"
 REASONS = "_load_reasons"
+COPIES = "_load_copies"
 
 
 def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame:
@@ -54,18 +55,21 @@ def _reason(cond: Column, text: str) -> Column:
 
 def classify_batch(batch: DataFrame, stored: DataFrame, table: TableSpec,
                    parents: dict[str, DataFrame]) -> DataFrame:
-    """Distinct batch rows with ``_load_status`` (loaded, skipped, quarantined)
-    and ``_load_reasons`` (an array, empty unless quarantined)."""
+    """Distinct batch rows with ``_load_status`` (loaded, skipped, quarantined),
+    ``_load_reasons`` (an array, empty unless quarantined) and
+    ``_load_copies`` (how many input rows the distinct row stands for)."""
     cols = table.columns
-    distinct = batch.select(*cols).distinct()
+    # Distinct rows, each with the number of input rows it stands for.
+    with_copies = batch.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
+    distinct = with_copies.select(*cols)
     # Stored ids are unique (loads refuse a second row for an id), so one
     # join on id finds both identical rows and ids stored with other values.
     prior = stored.select(*[F.col(c).alias(f"_s_{c}") for c in cols])
-    rows = distinct.join(prior, distinct["id"] == prior["_s_id"], "left")
+    rows = with_copies.join(prior, with_copies["id"] == prior["_s_id"], "left")
     same_values = reduce(lambda a, b: a & b,
                          [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in cols])
     rows = rows.select(
-        *cols,
+        *cols, COPIES,
         (F.col("_s_id").isNotNull() & same_values).alias("_same"),
         (F.col("_s_id").isNotNull() & ~same_values).alias("_stored_other"),
     )
@@ -106,7 +110,7 @@ def classify_batch(batch: DataFrame, stored: DataFrame, table: TableSpec,
 
     found = F.filter(F.array(*reasons), lambda r: r.isNotNull())
     return rows.select(
-        *cols,
+        *cols, COPIES,
         F.when(F.col("_same"), F.array().cast("array<string>")).otherwise(found).alias(REASONS),
         F.when(F.col("_same"), F.lit("skipped"))
         .when(F.size(found) > 0, F.lit("quarantined"))
@@ -114,9 +118,15 @@ def classify_batch(batch: DataFrame, stored: DataFrame, table: TableSpec,
     )
 
 
-def load_table(spark: SparkSession, batch: DataFrame, store: str, name: str,
-               load_ts: str | None = None) -> dict[str, int]:
-    """Load one raw batch into ``store/<name>``; returns its counts."""
+def append_table(spark: SparkSession, batch: DataFrame, store: str, name: str,
+                 load_ts: str | None = None) -> dict[str, int]:
+    """Append one raw batch to the stored table ``store/<name>``.
+
+    The batch is conformed to the declared schema, checked against the
+    declared rules and the rows already stored, and only good rows are
+    appended (bulk, as new files); bad rows go to the quarantine with their
+    reasons.  Returns rows_read, rows_loaded, rows_quarantined, rows_skipped.
+    """
     table = spec(name)
     conformed = conform_table(batch, table, load_ts)
     stored = read_stored(spark, store, name)
@@ -127,8 +137,9 @@ def load_table(spark: SparkSession, batch: DataFrame, store: str, name: str,
         classified = classified.checkpoint()
     else:
         classified = classified.persist()
-    counts = {r[STATUS]: r["n"] for r in
-              classified.groupBy(STATUS).agg(F.count(F.lit(1)).alias("n")).collect()}
+    per_status = classified.groupBy(STATUS).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(COPIES).alias("copies")).collect()
+    counts = {r[STATUS]: r["n"] for r in per_status}
     good = classified.filter(F.col(STATUS) == "loaded").select(*table.columns)
     good.write.mode("append").parquet(os.path.join(store, name))
     (
@@ -140,7 +151,7 @@ def load_table(spark: SparkSession, batch: DataFrame, store: str, name: str,
     )
     classified.unpersist()
     return {
-        "rows_read": batch.count(),
+        "rows_read": sum(r["copies"] for r in per_status),
         "rows_loaded": counts.get("loaded", 0),
         "rows_quarantined": counts.get("quarantined", 0),
         "rows_skipped": counts.get("skipped", 0),
@@ -158,7 +169,7 @@ def load_raw_tables(spark: SparkSession, raw_dir: str, store: str,
     results = []
     for name in [t for t in LOAD_ORDER if t in tables]:
         batch = spark.read.parquet(table_path(raw_dir, name))
-        counts = load_table(spark, batch, store, name, load_ts)
+        counts = append_table(spark, batch, store, name, load_ts)
         results.append((name, counts["rows_read"], counts["rows_loaded"],
                         counts["rows_quarantined"], counts["rows_skipped"]))
     schema = ("table_name string, rows_read bigint, rows_loaded bigint, "

@@ -73,3 +73,26 @@ class Tables:
 
     def current(self, name: str) -> DataFrame:
         return current_rows(self.raw(name), spec(name).has_versions)
+
+
+class Snapshot(Tables):
+    """Current rows of some tables, written once and read back from there.
+
+    A batch of reports over a snapshot sees one consistent state of the
+    tables, even if new extracts land while it runs, and reduces each table
+    to current rows once instead of once per report.  The snapshot is a set
+    of Parquet tables under ``folder``, so an executor lost later only costs
+    a re-read, not a recomputation.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, folder: str, names: list[str]):
+        super().__init__(spark, folder)
+        source = Tables(spark, tables_dir)
+        for name in names:
+            source.current(name).write.mode("overwrite").parquet(table_path(folder, name))
+        self.names = tuple(names)
+
+    def current(self, name: str) -> DataFrame:
+        if name not in self.names:
+            raise KeyError(f"{name!r} is not part of this snapshot")
+        return self.raw(name)
