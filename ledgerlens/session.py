@@ -18,6 +18,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files of frames that are no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming de-duplication keeps every seen id; RocksDB holds that state
     # off the JVM heap and checkpoints it incrementally.
     "spark.sql.streaming.stateStore.providerClass":
