@@ -13,6 +13,7 @@ from ledgerlens.session import default_workspace
 from ledgerlens.sources.schemas import MONEY_SUM
 from ledgerlens.sources.sinks import replace_table
 from ledgerlens.sources.tables import Tables
+from ledgerlens.streaming.publish import publish_version, read_published
 from ledgerlens.streaming.sources import stream_table
 
 
@@ -23,8 +24,8 @@ def start_monthly_gross_profit(items: DataFrame, orders: DataFrame, products: Da
     month and product's cost (stream-static joins), summed per month.
 
     Monthly sums are streaming state (one row per month); lines of old
-    months update those months.  Each micro-batch replaces ``output`` with
-    the full monthly table.
+    months update those months.  Each micro-batch publishes the full monthly
+    table as a new version of ``output`` (see ``publish``).
     """
     heads = orders.select(F.col("id").alias("order_id"), month_start("order_date").alias("month"))
     costs = products.select(F.col("id").alias("product_id"), "cost_price")
@@ -39,11 +40,12 @@ def start_monthly_gross_profit(items: DataFrame, orders: DataFrame, products: Da
         )
     )
 
+    written: list[int] = []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("gross_profit", (F.col("revenue") - F.col("cogs")).cast(MONEY_SUM))
-            .write.mode("overwrite").parquet(output)
-        )
+        snapshot = batch.withColumn(
+            "gross_profit", (F.col("revenue") - F.col("cogs")).cast(MONEY_SUM))
+        publish_version(snapshot, output, batch_id, written)
 
     writer = (
         monthly.writeStream.outputMode("complete")
@@ -69,7 +71,7 @@ def stream_monthly_gross_profit(spark: SparkSession, items_location: str, tables
     output = os.path.join(folder, "monthly_gross_profit")
     start_monthly_gross_profit(items, orders, products,
                                os.path.join(folder, "checkpoint"), output).awaitTermination()
-    return spark.read.parquet(output).select("month", "revenue", "cogs", "gross_profit") \
+    return read_published(spark, output).select("month", "revenue", "cogs", "gross_profit") \
         .orderBy("month")
 
 

@@ -12,6 +12,7 @@ from ledgerlens.plans.reports import stock_levels_from_totals
 from ledgerlens.session import default_workspace
 from ledgerlens.sources.sinks import replace_table
 from ledgerlens.sources.tables import Tables
+from ledgerlens.streaming.publish import publish_version, read_published
 from ledgerlens.streaming.sources import stream_table
 
 
@@ -21,9 +22,9 @@ def start_stock_levels(movements: DataFrame, products: DataFrame, checkpoint: st
 
     The per-product sums are streaming state (one row per product, so the
     state is bounded by the product table).  Each micro-batch publishes the
-    full stock levels, joined with the product table, by replacing
-    ``output``; replaying a batch publishes the same table again.  No
-    lateness cut-off applies: every movement counts however old its date.
+    full stock levels, joined with the product table, as a new version of
+    ``output`` (see ``publish``); replaying a batch rewrites its own version.
+    No lateness cut-off applies: every movement counts however old its date.
     """
     totals = (
         movements.dropDuplicates(["id"])
@@ -31,8 +32,10 @@ def start_stock_levels(movements: DataFrame, products: DataFrame, checkpoint: st
         .agg(F.sum("quantity").alias("stock"))
     )
 
+    written: list[int] = []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        stock_levels_from_totals(batch, products).write.mode("overwrite").parquet(output)
+        publish_version(stock_levels_from_totals(batch, products), output, batch_id, written)
 
     writer = (
         totals.writeStream.outputMode("complete")
@@ -44,7 +47,7 @@ def start_stock_levels(movements: DataFrame, products: DataFrame, checkpoint: st
 
 
 def read_stock_levels(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).orderBy("current_stock", "code", "name", "category",
+    return read_published(spark, output).orderBy("current_stock", "code", "name", "category",
                                               "min_stock")
 
 

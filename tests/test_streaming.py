@@ -103,3 +103,19 @@ def test_incremental_mart_matches_full_mart_and_reruns(spark, sf001, workdir):
     assert_same_rows(mart.collect(), want.collect())
     assert sorted(r.batch for r in incremental.merged_batches(spark, workdir).collect()) == \
         ["0", "1", "2"]
+
+
+def test_published_versions_are_complete_and_pruned(spark, workdir):
+    from ledgerlens.streaming.publish import latest_version, publish_version, read_published
+
+    out = os.path.join(workdir, "published")
+    written: list[int] = []
+    for batch_id in range(5):
+        publish_version(spark.range(batch_id + 1), out, batch_id, written)
+    assert read_published(spark, out).count() == 5
+    assert latest_version(spark, out) == f"{4:020d}"
+    kept = sorted(n for n in os.listdir(out) if n.startswith("snapshot-"))
+    assert kept == [f"snapshot-{3:020d}", f"snapshot-{4:020d}"]
+    # Replaying the last batch rewrites its own version only.
+    publish_version(spark.range(5), out, 4, written)
+    assert read_published(spark, out).count() == 5
