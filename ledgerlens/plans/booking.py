@@ -17,12 +17,12 @@ from ledgerlens.operators import load_rules as rules
 from ledgerlens.session import default_workspace
 from ledgerlens.sources.schemas import spec
 from ledgerlens.sources.sinks import append_batch, replace_table
-from ledgerlens.sources.tables import Tables, table_path
+from ledgerlens.sources.tables import open_tables, table_path
 
 
 def current_rows_job(spark: SparkSession, tables_dir: str,
                      table: str = "sales_orders") -> DataFrame:
-    return Tables(spark, tables_dir).current(table)
+    return open_tables(spark, tables_dir).current(table)
 
 
 def conform_table_job(spark: SparkSession, tables_dir: str, table: str = "customers",
@@ -38,24 +38,24 @@ def _checkpoints(spark: SparkSession, tables_dir: str) -> str:
 
 def assign_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New consecutive ids for current operating costs, by load time then id."""
-    costs = Tables(spark, tables_dir).current("operational_costs")
+    costs = open_tables(spark, tables_dir).current("operational_costs")
     return rules.assign_ids(costs.select("id", "created_at"), ["created_at", "id"], start=1,
                             checkpoint_fallback=_checkpoints(spark, tables_dir)) \
         .select("id", "new_id")
 
 
 def line_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.line_totals(Tables(spark, tables_dir).current("purchase_order_items"))
+    return rules.line_totals(open_tables(spark, tables_dir).current("purchase_order_items"))
 
 
 def price_order_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return rules.price_order_lines(t.current("sales_order_items"), t.current("products"))
 
 
 def derive_invoices_job(spark: SparkSession, tables_dir: str, terms_days: int = 30,
                         status: str = "unpaid") -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return rules.derive_invoices(t.current("sales_orders"),
                                  t.current("sales_order_items"),
                                  terms_days=terms_days, status=status,
@@ -63,11 +63,11 @@ def derive_invoices_job(spark: SparkSession, tables_dir: str, terms_days: int =
 
 
 def derive_payments_job(spark: SparkSession, tables_dir: str, fraction: float = 0.5) -> DataFrame:
-    return rules.derive_payments(Tables(spark, tables_dir).current("invoices"), fraction)
+    return rules.derive_payments(open_tables(spark, tables_dir).current("invoices"), fraction)
 
 
 def post_inventory_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return rules.post_inventory_ledger(
         t.current("purchase_orders"), t.current("purchase_order_items"),
         t.current("sales_orders"), t.current("sales_order_items"),
@@ -76,7 +76,7 @@ def post_inventory_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def serviceable_items_job(spark: SparkSession, tables_dir: str, category: str = "machine",
                           limit: int = 40) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return rules.serviceable_items(t.current("sales_order_items"), t.current("products"),
                                    category, limit)
 
@@ -117,7 +117,7 @@ def book_purchase_orders(spark: SparkSession, purchase_orders: DataFrame, lines:
 
 def book_sales_orders_job(spark: SparkSession, tables_dir: str,
                           workspace: str | None = None) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     ws = workspace or os.path.join(default_workspace(spark, tables_dir), "booking")
     return book_sales_orders(spark, t.current("sales_orders"), t.current("sales_order_items"),
                              t.current("products"), ws)
@@ -125,7 +125,7 @@ def book_sales_orders_job(spark: SparkSession, tables_dir: str,
 
 def book_purchase_orders_job(spark: SparkSession, tables_dir: str,
                              workspace: str | None = None) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     ws = workspace or os.path.join(default_workspace(spark, tables_dir), "booking")
     return book_purchase_orders(spark, t.current("purchase_orders"),
                                 t.current("purchase_order_items"), ws)

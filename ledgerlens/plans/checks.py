@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import quality
 from ledgerlens.plans import models
 from ledgerlens.sources.schemas import TABLES
-from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.tables import open_tables
 
 
 def _stored(spark: SparkSession, tables_dir: str, names=None) -> dict[str, DataFrame]:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return {n: t.raw(n) for n in (names or TABLES)}
 
 
@@ -33,7 +33,7 @@ def check_type_bounds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared tests on source tables as stored and on the staging models."""
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     sources = {n: t.raw(n) for n in {table for table, _, _ in quality.SOURCE_TESTS}}
     staged = {
         "stg_customers": models.stg_customers(t.current("customers")),

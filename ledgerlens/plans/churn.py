@@ -25,7 +25,7 @@ from ledgerlens.plans.reports import order_totals
 from ledgerlens.session import checkpoint_dir, default_workspace
 from ledgerlens.sources.schemas import MONEY_SUM
 from ledgerlens.sources.sinks import replace_table
-from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.tables import open_tables
 
 CHURN_MONTHS = 6
 NO_ORDER_DAYS = 9999
@@ -118,7 +118,7 @@ class ChurnRun:
     """Labels, features, split and model of one churn training run."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, workspace: str | None = None):
-        t = Tables(spark, tables_dir)
+        t = open_tables(spark, tables_dir)
         self.spark = spark
         self.workspace = workspace or os.path.join(default_workspace(spark, tables_dir), "churn")
         chk = os.path.join(self.workspace, "checkpoints")
@@ -173,7 +173,7 @@ def score_churn_risk(spark: SparkSession, tables_dir: str, folder: str) -> DataF
 
     Values missing from the saved dictionaries get code -1.
     """
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     model = PipelineModel.load(os.path.join(folder, "model"))
     industry = spark.read.parquet(os.path.join(folder, "industry_codes"))
     city = spark.read.parquet(os.path.join(folder, "city_codes"))
@@ -191,7 +191,7 @@ def score_churn_risk(spark: SparkSession, tables_dir: str, folder: str) -> DataF
 # Jobs reading the stored tables under a folder.
 
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return customer_order_summary(t.current("customers"), t.current("sales_orders"),
                                   t.current("sales_order_items"))
 

@@ -25,7 +25,7 @@ from ledgerlens.operators.metrics import regression_metrics
 from ledgerlens.operators.splits import seeded_split
 from ledgerlens.session import checkpoint_dir, default_workspace
 from ledgerlens.sources.sinks import replace_table
-from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.tables import open_tables
 
 LAGS = (1, 2, 3)
 ROLLING_SIZE = 3
@@ -142,7 +142,7 @@ class DemandRun:
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, workspace: str | None = None):
-        t = Tables(spark, tables_dir)
+        t = open_tables(spark, tables_dir)
         self.spark = spark
         self.workspace = workspace or os.path.join(default_workspace(spark, tables_dir), "demand")
         chk = os.path.join(self.workspace, "checkpoints")
@@ -248,7 +248,7 @@ def forecast_next_month(monthly: DataFrame, model: PipelineModel,
 # Jobs reading the stored tables under a folder.
 
 def _monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return demand_monthly(t.current("sales_orders"),
                           t.current("sales_order_items"), t.current("products"))
 

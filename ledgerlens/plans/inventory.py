@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.load_rules import post_inventory_ledger
-from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.tables import open_tables
 
 POSTED_TYPES = ("sale_out", "purchase_in")
 
@@ -69,15 +69,15 @@ def ledger_reconciliation(movements: DataFrame, expected: DataFrame) -> DataFram
 # Jobs reading the stored tables under a folder.
 
 def stock_by_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stock_by_warehouse(Tables(spark, tables_dir).current("inventory_movements"))
+    return stock_by_warehouse(open_tables(spark, tables_dir).current("inventory_movements"))
 
 
 def stock_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stock_history(Tables(spark, tables_dir).current("inventory_movements"))
+    return stock_history(open_tables(spark, tables_dir).current("inventory_movements"))
 
 
 def post_inventory_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return post_inventory_ledger(
         t.current("purchase_orders"), t.current("purchase_order_items"),
         t.current("sales_orders"), t.current("sales_order_items"),
@@ -85,7 +85,7 @@ def post_inventory_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def ledger_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return ledger_reconciliation(t.current("inventory_movements"),
                                  post_inventory_ledger_job(spark, tables_dir))
 
@@ -106,5 +106,5 @@ def stock_valuation(movements: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def stock_valuation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return stock_valuation(t.current("inventory_movements"), t.current("products"))

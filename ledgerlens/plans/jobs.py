@@ -12,7 +12,7 @@ from ledgerlens.plans import models, reports
 from ledgerlens.session import default_workspace
 from ledgerlens.sources.loader import load_raw_tables
 from ledgerlens.sources.sinks import publish_views, replace_table
-from ledgerlens.sources.tables import Snapshot, Tables
+from ledgerlens.sources.tables import Snapshot, Tables, open_tables
 
 MODEL_NAMES = ("stg_customers", "stg_products", "stg_sales", "mart_revenue", "mart_inventory")
 # Tables the ten reports read.
@@ -67,7 +67,7 @@ def build_models(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
 
 def build_models_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     target = folder or os.path.join(default_workspace(spark, tables_dir), "models")
-    return build_models(spark, Tables(spark, tables_dir), target)
+    return build_models(spark, open_tables(spark, tables_dir), target)
 
 
 def business_reports(t: Tables, as_of: _dt.date | str | Column | None = None) -> dict[str, DataFrame]:
@@ -114,4 +114,4 @@ def run_business_reports(spark: SparkSession, t: Tables, folder: str,
 def run_business_reports_job(spark: SparkSession, tables_dir: str, folder: str | None = None,
                              as_of: _dt.date | str | None = None) -> DataFrame:
     target = folder or os.path.join(default_workspace(spark, tables_dir), "reports")
-    return run_business_reports(spark, Tables(spark, tables_dir), target, as_of)
+    return run_business_reports(spark, open_tables(spark, tables_dir), target, as_of)

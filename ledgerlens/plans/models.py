@@ -18,7 +18,7 @@ from ledgerlens.functions.columns import (
     stock_status,
 )
 from ledgerlens.sources.schemas import MONEY_SUM
-from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.tables import open_tables
 
 
 def stg_customers(customers: DataFrame) -> DataFrame:
@@ -151,20 +151,20 @@ def mart_inventory(movements: DataFrame, products: DataFrame) -> DataFrame:
 # Jobs reading the stored tables under a folder.
 
 def stg_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stg_customers(Tables(spark, tables_dir).current("customers"))
+    return stg_customers(open_tables(spark, tables_dir).current("customers"))
 
 
 def stg_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stg_products(Tables(spark, tables_dir).current("products"))
+    return stg_products(open_tables(spark, tables_dir).current("products"))
 
 
 def stg_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return stg_sales(t.current("sales_orders"), t.current("sales_order_items"))
 
 
 def mart_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return mart_revenue(
         stg_sales(t.current("sales_orders"), t.current("sales_order_items")),
         stg_products(t.current("products")),
@@ -173,7 +173,7 @@ def mart_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return mart_inventory(
         t.current("inventory_movements"), stg_products(t.current("products"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import line_value, money_sum
 from ledgerlens.plans.reports import overdue_invoices, paid_per_invoice
 from ledgerlens.sources.schemas import MONEY_SUM
-from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.tables import open_tables
 
 # Age buckets of overdue receivables: (label, first day, last day or None).
 AGE_BUCKETS = (("1-30", 1, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("91+", 91, None))
@@ -107,23 +107,23 @@ def invoice_reconciliation(invoices: DataFrame, items: DataFrame) -> DataFrame:
 
 def receivables_aging_job(spark: SparkSession, tables_dir: str,
                           as_of: _dt.date | str | None = None) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     overdue = overdue_invoices(t.current("invoices"), t.current("sales_orders"),
                                t.current("customers"), t.current("payments"), as_of)
     return receivables_aging(overdue)
 
 
 def customer_credit_exposure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return customer_credit_exposure(t.current("customers"), t.current("sales_orders"),
                                     t.current("invoices"), t.current("payments"))
 
 
 def invoice_status_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return invoice_status_audit(t.current("invoices"), t.current("payments"))
 
 
 def invoice_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return invoice_reconciliation(t.current("invoices"), t.current("sales_order_items"))

@@ -11,7 +11,7 @@ from ledgerlens.functions.columns import days_between, money_sum
 from ledgerlens.plans import models, reports
 from ledgerlens.plans.reports import order_totals
 from ledgerlens.sources.schemas import MONEY_SUM
-from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.tables import Tables, open_tables
 
 # Relative error target of the distinct-buyer estimate (HyperLogLog++).
 BUYERS_RELATIVE_ERROR = 0.01
@@ -93,17 +93,17 @@ def supplier_delay_percentiles(purchase_orders: DataFrame, suppliers: DataFrame,
 # Jobs reading the stored tables under a folder.
 
 def revenue_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue_reconciliation(Tables(spark, tables_dir))
+    return revenue_reconciliation(open_tables(spark, tables_dir))
 
 
 def approx_buyers_by_industry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return approx_buyers_by_industry(t.current("sales_orders"),
                                      t.current("sales_order_items"),
                                      t.current("customers"))
 
 
 def supplier_delay_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return supplier_delay_percentiles(t.current("purchase_orders"), t.current("suppliers"))
 

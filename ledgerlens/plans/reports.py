@@ -28,7 +28,7 @@ from ledgerlens.functions.columns import (
     stock_status,
 )
 from ledgerlens.sources.schemas import MONEY_SUM
-from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.tables import open_tables
 
 TOP_CUSTOMERS_LIMIT = 10
 
@@ -355,27 +355,27 @@ def product_margin_by_month(orders: DataFrame, items: DataFrame, products: DataF
 # Jobs reading the stored tables under a folder.
 
 def monthly_gross_profit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return monthly_gross_profit(
         t.current("sales_orders"), t.current("sales_order_items"), t.current("products")
     )
 
 
 def top_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return top_customers(
         t.current("sales_orders"), t.current("sales_order_items"), t.current("customers")
     )
 
 
 def best_selling_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return best_selling_products(t.current("sales_order_items"), t.current("products"))
 
 
 def overdue_invoices_job(spark: SparkSession, tables_dir: str,
                          as_of: _dt.date | str | None = None) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return overdue_invoices(
         t.current("invoices"), t.current("sales_orders"), t.current("customers"),
         t.current("payments"), as_of,
@@ -383,35 +383,35 @@ def overdue_invoices_job(spark: SparkSession, tables_dir: str,
 
 
 def stock_levels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return stock_levels(t.current("inventory_movements"), t.current("products"))
 
 
 def salesperson_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return salesperson_performance(
         t.current("sales_orders"), t.current("sales_order_items"), t.current("employees")
     )
 
 
 def supplier_delivery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return supplier_delivery(t.current("purchase_orders"), t.current("suppliers"))
 
 
 def monthly_operational_costs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return monthly_operational_costs(Tables(spark, tables_dir).current("operational_costs"))
+    return monthly_operational_costs(open_tables(spark, tables_dir).current("operational_costs"))
 
 
 def revenue_by_industry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return revenue_by_industry(
         t.current("sales_orders"), t.current("sales_order_items"), t.current("customers")
     )
 
 
 def monthly_net_profit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return monthly_net_profit(
         t.current("sales_orders"), t.current("sales_order_items"), t.current("products"),
         t.current("operational_costs"),
@@ -419,7 +419,7 @@ def monthly_net_profit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_margin_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return product_margin_by_month(
         t.current("sales_orders"), t.current("sales_order_items"),
         t.current("products"),

@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.sources.schemas import TABLES
-from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.tables import open_tables
 
 
 def register_tables(spark: SparkSession, tables_dir: str, prefix: str = "") -> list[str]:
     """Register each table's current rows as a temporary view; returns the
     view names."""
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     names = []
     for name in TABLES:
         view = f"{prefix}{name}"

@@ -31,7 +31,7 @@ from ledgerlens.operators.load_rules import conform_table
 from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources.schemas import LOAD_ORDER, TableSpec, spec
 from ledgerlens.sources.sinks import path_exists
-from ledgerlens.sources.tables import table_path
+from ledgerlens.sources.tables import mark_store, table_path
 
 QUARANTINE = "_quarantine"
 # Classification columns; prefixed so they cannot clash with table columns.
@@ -42,7 +42,7 @@ COPIES = "_load_copies"
 
 def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame:
     """The stored rows of a table, or an empty table before its first load."""
-    path = os.path.join(store, name)
+    path = table_path(store, name)
     schema = spec(name).schema
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
@@ -120,7 +120,7 @@ def classify_batch(batch: DataFrame, stored: DataFrame, table: TableSpec,
 
 def append_table(spark: SparkSession, batch: DataFrame, store: str, name: str,
                  load_ts: str | None = None) -> dict[str, int]:
-    """Append one raw batch to the stored table ``store/<name>``.
+    """Append one raw batch to the stored table ``store/<name>.parquet``.
 
     The batch is conformed to the declared schema, checked against the
     declared rules and the rows already stored, and only good rows are
@@ -141,7 +141,7 @@ def append_table(spark: SparkSession, batch: DataFrame, store: str, name: str,
         F.count(F.lit(1)).alias("n"), F.sum(COPIES).alias("copies")).collect()
     counts = {r[STATUS]: r["n"] for r in per_status}
     good = classified.filter(F.col(STATUS) == "loaded").select(*table.columns)
-    good.write.mode("append").parquet(os.path.join(store, name))
+    good.write.mode("append").parquet(table_path(store, name))
     (
         classified.filter(F.col(STATUS) == "quarantined")
         .select(F.to_json(F.struct(*table.columns)).alias("row"),
@@ -164,8 +164,11 @@ def load_raw_tables(spark: SparkSession, raw_dir: str, store: str,
 
     Returns one row per table with rows_read, rows_loaded, rows_quarantined
     and rows_skipped.  Rerunning after a completed or interrupted run loads
-    nothing twice: rows already stored are skipped.
+    nothing twice: rows already stored are skipped.  The store is itself a
+    tables folder: every job can run on it, and since stored ids are unique
+    its tables need no reduction to current rows (see ``open_tables``).
     """
+    mark_store(spark, store)
     results = []
     for name in [t for t in LOAD_ORDER if t in tables]:
         batch = spark.read.parquet(table_path(raw_dir, name))

@@ -75,6 +75,40 @@ class Tables:
         return current_rows(self.raw(name), spec(name).has_versions)
 
 
+STORE_MARKER = "_ledgerlens_store"
+
+
+def mark_store(spark: SparkSession, folder: str) -> None:
+    """Mark ``folder`` as a validated store: every table in it has unique
+    ids, so its rows are already current."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, STORE_MARKER))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        fs.create(path, True).close()
+
+
+def is_store(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, STORE_MARKER))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(path))
+
+
+class StoredTables(Tables):
+    """Tables of a validated store, whose ids are unique by construction:
+    current rows are the stored rows, read without a de-duplicating shuffle."""
+
+    def current(self, name: str) -> DataFrame:
+        return self.raw(name)
+
+
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables under ``folder``: a validated store is read as is, raw
+    extracts are reduced to current rows."""
+    return StoredTables(spark, folder) if is_store(spark, folder) else Tables(spark, folder)
+
+
 class Snapshot(Tables):
     """Current rows of some tables, written once and read back from there.
 
@@ -87,7 +121,7 @@ class Snapshot(Tables):
 
     def __init__(self, spark: SparkSession, tables_dir: str, folder: str, names: list[str]):
         super().__init__(spark, folder)
-        source = Tables(spark, tables_dir)
+        source = open_tables(spark, tables_dir)
         for name in names:
             source.current(name).write.mode("overwrite").parquet(table_path(folder, name))
         self.names = tuple(names)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.operators.load_rules import purchase_movements, sale_movements
 from ledgerlens.session import default_workspace
 from ledgerlens.sources.sinks import replace_table
-from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.tables import open_tables
 from ledgerlens.streaming.sources import stream_table
 
 
@@ -41,7 +41,7 @@ def stream_inventory_ledger(spark: SparkSession, sales_location: str, purchase_l
                             tables_dir: str, folder: str,
                             files_per_batch: int | None = None) -> DataFrame:
     """Post what has arrived and return the ledger appended so far."""
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     ledger = os.path.join(folder, "ledger")
     # Order headers are complete before the streams start: reduce them to
     # current rows once instead of in every micro-batch.

@@ -12,7 +12,7 @@ from ledgerlens.functions.columns import line_value, month_start
 from ledgerlens.session import default_workspace
 from ledgerlens.sources.schemas import MONEY_SUM
 from ledgerlens.sources.sinks import replace_table
-from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.tables import open_tables
 from ledgerlens.streaming.publish import publish_version, read_published
 from ledgerlens.streaming.sources import stream_table
 
@@ -59,7 +59,7 @@ def start_monthly_gross_profit(items: DataFrame, orders: DataFrame, products: Da
 def stream_monthly_gross_profit(spark: SparkSession, items_location: str, tables_dir: str,
                                 folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the stream over what has arrived and return the published table."""
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     # Orders and products are complete before the stream starts: reduce them
     # to current rows once, keeping only the columns the joins need, instead
     # of in every micro-batch.

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.plans.reports import stock_levels_from_totals
 from ledgerlens.session import default_workspace
 from ledgerlens.sources.sinks import replace_table
-from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.tables import open_tables
 from ledgerlens.streaming.publish import publish_version, read_published
 from ledgerlens.streaming.sources import stream_table
 
@@ -56,7 +56,7 @@ def stream_stock_levels(spark: SparkSession, movements_location: str, tables_dir
     """Run the stream over what has arrived and return the published levels."""
     # The product table is complete before the stream starts: reduce it to
     # current rows once, not in every micro-batch.
-    products = replace_table(Tables(spark, tables_dir).current("products"),
+    products = replace_table(open_tables(spark, tables_dir).current("products"),
                              os.path.join(folder, "products"))
     movements = stream_table(spark, movements_location, "inventory_movements", files_per_batch)
     output = os.path.join(folder, "stock_levels")

@@ -266,7 +266,7 @@ def test_load_raw_tables_quarantines_and_reruns(spark, workdir):
     again = {r.table_name: tuple(r)[1:] for r in load_raw_tables(spark, raw, store, tables=tables).collect()}
     assert again["customers"] == (6, 0, 4, 1)
     assert again["sales_orders"] == (3, 0, 1, 2)
-    stored = spark.read.parquet(os.path.join(store, "customers"))
+    stored = spark.read.parquet(os.path.join(store, "customers.parquet"))
     assert stored.count() == 1 and stored.first().country == "Turkey"
     reasons = spark.read.parquet(os.path.join(store, "_quarantine")).filter(
         "table_name = 'sales_orders'").first().reasons
@@ -288,3 +288,27 @@ def test_batch_jobs_publish_and_write_reports(spark, sf001, workdir):
     assert counts["overdue_invoices"] == reports.overdue_invoices_job(spark, sf001, "2025-01-01").count()
     written = spark.read.parquet(os.path.join(out, "monthly_gross_profit")).collect()
     assert [r.month for r in written] == sorted(r.month for r in written)
+
+
+def test_reports_run_on_a_loaded_store_without_reduction(spark, sf001, workdir):
+    from ledgerlens.sources.tables import StoredTables, Tables, open_tables
+
+    store = os.path.join(workdir, "store")
+    load_raw_tables(spark, sf001, store)
+    stored = open_tables(spark, store)
+    assert isinstance(stored, StoredTables)
+    assert not isinstance(open_tables(spark, sf001), StoredTables)
+    plan = stored.current("sales_orders")._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
+    orders = stored.current("sales_orders")
+    assert orders.count() == orders.select("id").distinct().count()
+    # Reducing the stored rows again changes nothing.
+    reduced = Tables(spark, store)
+
+    def gross_profit(t):
+        return reports.monthly_gross_profit(t.current("sales_orders"),
+                                            t.current("sales_order_items"),
+                                            t.current("products")).collect()
+
+    assert_same_rows(gross_profit(stored), gross_profit(reduced), ordered=True)
+    assert reports.stock_levels_job(spark, store).count() > 0
