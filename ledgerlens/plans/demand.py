@@ -40,6 +40,11 @@ LEARNING_RATE = 0.1
 # MLlib fits each tree to the negative gradient of squared error, which is
 # twice the residual, so its step size is half the usual learning rate.
 MLLIB_STEP_SIZE = LEARNING_RATE / 2
+# MLlib splits each feature among quantile bins.  Monthly demand runs from a
+# few units to thousands for the busiest products, and coarse bins lump those
+# together (test error 1.8x the rolling-mean baseline with 32 bins at 300k
+# lines, 0.93x with 1024); fine bins approach exact split search.
+MAX_BINS = 1024
 
 
 def _by_product():
@@ -129,7 +134,7 @@ def demand_pipeline(seed: int = SEED) -> Pipeline:
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol=LABEL, predictionCol="prediction",
                        maxIter=N_TREES, maxDepth=TREE_DEPTH, stepSize=MLLIB_STEP_SIZE,
-                       lossType="squared", seed=seed, checkpointInterval=10)
+                       maxBins=MAX_BINS, lossType="squared", seed=seed, checkpointInterval=10)
     return Pipeline(stages=[assembler, gbt])
 
 

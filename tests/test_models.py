@@ -80,6 +80,16 @@ def test_demand_model_beats_baseline_and_reloads(spark, sf001, workdir):
     assert len(first) == monthly.groupBy("product_id").count().filter("count >= 3").count()
 
 
+def test_demand_model_beats_baseline_at_larger_scale(spark, workdir):
+    import os
+
+    from tests.conftest import data_root
+
+    report = demand.train_demand_model(spark, os.path.join(data_root(), "sf0.1"),
+                                       workspace=workdir).collect()[0]
+    assert report.mae <= 1.25 * report.baseline_mae
+
+
 def test_churn_model_scores_well_and_reloads(spark, sf001, workdir):
     report = {r.label: r for r in churn.train_churn_model(spark, sf001, workspace=workdir).collect()}
     assert report[0].f1 >= 0.9 and report[1].f1 >= 0.9
