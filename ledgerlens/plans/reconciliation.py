@@ -57,11 +57,12 @@ def approx_buyers_by_industry(orders: DataFrame, items: DataFrame, customers: Da
     """Estimated distinct buying customers per industry (HyperLogLog++).
 
     Each task keeps a fixed-size sketch per industry, so the cost does not
-    grow with repeated rows or with the number of distinct customers, and
-    repeats cannot inflate the estimate.  Orders with lines are joined to
-    customers first; the sketch then absorbs repeated customers.
+    grow with the number of distinct customers, and repeats cannot inflate
+    the estimate.  Buying customer ids are collapsed before the customer join
+    (partial aggregation, so a customer with a third of all orders is one row
+    per task), which keeps that join between unique keys.
     """
-    buyers = order_totals(orders, items).select("customer_id").join(
+    buyers = order_totals(orders, items).select("customer_id").distinct().join(
         customers.select(F.col("id").alias("customer_id"), "industry"), "customer_id", "inner")
     return buyers.groupBy("industry").agg(
         F.approx_count_distinct("customer_id", relative_error).cast("double")
