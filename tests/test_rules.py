@@ -312,3 +312,12 @@ def test_reports_run_on_a_loaded_store_without_reduction(spark, sf001, workdir):
 
     assert_same_rows(gross_profit(stored), gross_profit(reduced), ordered=True)
     assert reports.stock_levels_job(spark, store).count() > 0
+
+
+def test_default_reporting_date_is_the_books_close(spark, sf001):
+    orders = Tables(spark, sf001).current("sales_orders")
+    close = orders.select(reports.books_close_date(orders).alias("d")).first().d
+    assert close == D(2025, 1, 1)
+    by_default = reports.overdue_invoices_job(spark, sf001).collect()
+    explicit = reports.overdue_invoices_job(spark, sf001, "2025-01-01").collect()
+    assert_same_rows(by_default, explicit, ordered=True)
