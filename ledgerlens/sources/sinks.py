@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch"
 
@@ -42,17 +43,20 @@ def append_batch(df: DataFrame, path: str, batch: str | int) -> DataFrame:
         .partitionBy(BATCH_COLUMN)
         .parquet(path)
     )
-    return read_batches(df.sparkSession, path).filter(F.col(BATCH_COLUMN) == str(batch)) \
-        .drop(BATCH_COLUMN)
+    stored = read_batches(df.sparkSession, path, df.schema.add(BATCH_COLUMN, "string"))
+    return stored.filter(F.col(BATCH_COLUMN) == str(batch)).drop(BATCH_COLUMN)
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All batches appended at ``path``; the batch label is a string column."""
-    return (
-        spark.read.option("basePath", path)
-        .parquet(path)
-        .withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("string"))
-    )
+def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """All batches appended at ``path``, with the batch label as text.
+
+    Given the table's schema (batch column included), labels such as ``007``
+    are read exactly as written instead of being inferred as numbers.
+    """
+    reader = spark.read.option("basePath", path)
+    if schema is not None:
+        return reader.schema(schema).parquet(path)
+    return reader.parquet(path).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("string"))
 
 
 def publish_views(spark: SparkSession, relations: dict[str, DataFrame], folder: str) -> dict[str, int]:

@@ -321,3 +321,17 @@ def test_default_reporting_date_is_the_books_close(spark, sf001):
     by_default = reports.overdue_invoices_job(spark, sf001).collect()
     explicit = reports.overdue_invoices_job(spark, sf001, "2025-01-01").collect()
     assert_same_rows(by_default, explicit, ordered=True)
+
+
+def test_append_batch_replaces_a_replayed_batch(spark, workdir):
+    from ledgerlens.sources.sinks import append_batch, read_batches
+
+    path = os.path.join(workdir, "appended")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    append_batch(rows, path, "007")
+    append_batch(rows.limit(1), path, "008")
+    again = append_batch(rows, path, "007")
+    assert sorted(r.id for r in again.collect()) == [1, 2]
+    labels = sorted(r.batch for r in read_batches(spark, path).select("batch").distinct().collect())
+    assert len(labels) == 2
+    assert read_batches(spark, path).count() == 3
