@@ -1,0 +1 @@
+"""Table-to-table rules, data quality checks, numbering, encoding, splits and metrics."""

@@ -1,0 +1 @@
+"""The jobs: models, reports, receivables, stock, reconciliation, demand and churn."""

@@ -1,0 +1 @@
+"""Declared table schemas, reading and current rows, loading, sinks and SQL access."""
