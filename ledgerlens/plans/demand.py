@@ -296,12 +296,24 @@ def regression_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression_metrics(demand_features_job(spark, tables_dir), LABEL, "rolling_mean_3")
 
 
+# One fitted run per application and tables folder, so the forecast and the
+# importances of a session come from the same model and it is fitted once.
+_RUNS: dict[tuple[str, str], DemandRun] = {}
+
+
+def session_run(spark: SparkSession, tables_dir: str) -> DemandRun:
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    if key not in _RUNS:
+        _RUNS[key] = DemandRun(spark, tables_dir)
+    return _RUNS[key]
+
+
 def demand_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DemandRun(spark, tables_dir).predictions()
+    return session_run(spark, tables_dir).predictions()
 
 
 def demand_feature_importance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DemandRun(spark, tables_dir).importances()
+    return session_run(spark, tables_dir).importances()
 
 
 def train_demand_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:

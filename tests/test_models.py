@@ -99,3 +99,12 @@ def test_churn_model_scores_well_and_reloads(spark, sf001, workdir):
     labelled = scores.join(churn.churn_labels_job(spark, sf001), "customer_id")
     churned = labelled.filter("churn = 1")
     assert churned.filter("churn_probability > 0.5").count() >= 0.9 * churned.count()
+
+
+def test_forecast_and_importance_share_one_fitted_model(spark, sf001):
+    a = demand.session_run(spark, sf001)
+    b = demand.session_run(spark, sf001)
+    assert a is b
+    importance = demand.demand_feature_importance_job(spark, sf001).collect()
+    assert abs(sum(r.importance for r in importance) - 1.0) < 1e-9
+    assert demand.demand_forecast_job(spark, sf001).count() == a.test.count()
