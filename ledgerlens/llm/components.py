@@ -1,0 +1,42 @@
+"""Connected components of a link table, by alternating star joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlens.session import stored
+
+
+def _large_stars(links: DataFrame) -> DataFrame:
+    """Hang every larger neighbour of a node on the node's smallest neighbour."""
+    both = links.union(links.select("b", "a"))
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
+    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"),
+                                                        F.col("root").alias("b"))
+
+
+def _small_stars(links: DataFrame) -> DataFrame:
+    """Hang a node and its smaller neighbours on the smallest of them."""
+    least = links.groupBy("a").agg(F.min("b").alias("root"))
+    moved = links.join(least, "a").filter("b <> root").select(F.col("b").alias("a"),
+                                                              F.col("root").alias("b"))
+    return moved.union(least)
+
+
+def components(links: DataFrame) -> DataFrame:
+    """From links (a, b) to (node, root): the root is the smallest connected node.
+
+    Nodes without links do not appear.  Groups of any size are safe: hubs are
+    reduced before each shuffle and the joins split skewed partitions.  The
+    rounds grow with the logarithm of the longest chain.
+    """
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = stored(links.filter("a <> b").distinct(), "links")
+    mark = None
+    while True:
+        stars = stored(_small_stars(_large_stars(links).distinct()).distinct(), "links")
+        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == mark or now[0] == 0:
+            return stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        links, mark = stars, now
