@@ -29,10 +29,8 @@ def with_sequence(df: DataFrame, order: list[str | Column], column: str = "seq",
     """
     spark = df.sparkSession
     ranked = df.sort(*order).withColumn("_row_pos", F.monotonically_increasing_id())
-    if checkpoint_dir(spark, checkpoint_fallback):
-        ranked = ranked.checkpoint(eager=True)
-    else:
-        ranked = ranked.persist()
+    checkpoint_dir(spark, checkpoint_fallback)
+    ranked = ranked.checkpoint(eager=True)
     ranked = (
         ranked.withColumn("_part", F.shiftright(F.col("_row_pos"), _POSITION_BITS))
         .withColumn("_local", F.col("_row_pos") - F.shiftleft(F.col("_part"), _POSITION_BITS))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import load_rules as rules
 from ledgerlens.session import default_workspace
 from ledgerlens.sources.schemas import spec
-from ledgerlens.sources.sinks import append_batch, replace_table
+from ledgerlens.sources.sinks import append_batch, path_exists, read_batches
 from ledgerlens.sources.tables import open_tables, table_path
 
 
@@ -28,7 +28,7 @@ def current_rows_job(spark: SparkSession, tables_dir: str,
 def conform_table_job(spark: SparkSession, tables_dir: str, table: str = "customers",
                       load_ts: str = "2025-01-01 00:00:00") -> DataFrame:
     """Conform a batch read with whatever columns and types it carries."""
-    batch = spark.read.parquet(table_path(tables_dir, table))
+    batch = spark.read.option("mergeSchema", "true").parquet(table_path(tables_dir, table))
     return rules.conform_table(batch, spec(table), load_ts)
 
 
@@ -81,20 +81,39 @@ def serviceable_items_job(spark: SparkSession, tables_dir: str, category: str =
                                    category, limit)
 
 
+def next_invoice_number(spark: SparkSession, folder: str, batch: str, n_invoices: int) -> int:
+    """First number for a batch of ``n_invoices``: its own first number if it is
+    replayed and still fits, else one more than the largest stored."""
+    if not path_exists(spark, folder):
+        return rules.FIRST_INVOICE_NUMBER
+    number = F.substring("invoice_number", len(rules.INVOICE_PREFIX) + 1, 20).cast("bigint")
+    own = F.col("batch") == batch
+    first, last, largest, others = read_batches(spark, folder).agg(
+        F.min(F.when(own, number)), F.max(F.when(own, number)), F.max(number),
+        F.max(F.when(~own, number))).first()
+    if first is not None and (last == largest or n_invoices <= last - first + 1):
+        return first
+    return max(largest or 0, others or 0, rules.FIRST_INVOICE_NUMBER - 1) + 1
+
+
 def book_sales_orders(spark: SparkSession, orders: DataFrame, items: DataFrame,
                       products: DataFrame, workspace: str, batch: str = "current",
                       terms_days: int | str = 30, status: str = "unpaid") -> DataFrame:
     """Price lines at list price, invoice each order, post sale_out movements.
 
-    Writes the priced lines (replacing them), appends the invoices and the
-    movements as batch ``batch``, and returns the invoices as stored.
+    Stores lines, invoices and movements as batch ``batch`` and returns the
+    invoices as stored.  A replay replaces what the batch stored before.
     """
-    priced = replace_table(rules.price_order_lines(items, products),
-                           os.path.join(workspace, "priced_sales_lines"))
+    priced = append_batch(rules.price_order_lines(items, products),
+                          os.path.join(workspace, "priced_sales_lines"), batch)
+    folder = os.path.join(workspace, "invoices")
+    n_invoices = priced.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi") \
+        .select("order_id").distinct().count()
     invoices = rules.derive_invoices(
         orders, priced, terms_days=terms_days, status=status, amount=F.col("total"),
+        first_number=next_invoice_number(spark, folder, batch, n_invoices),
         checkpoint_fallback=os.path.join(workspace, "checkpoints"))
-    stored = append_batch(invoices, os.path.join(workspace, "invoices"), batch)
+    stored = append_batch(invoices, folder, batch)
     append_batch(rules.sale_movements(orders, priced),
                  os.path.join(workspace, "inventory_movements"), f"{batch}-sales")
     return stored
@@ -104,11 +123,11 @@ def book_purchase_orders(spark: SparkSession, purchase_orders: DataFrame, lines:
                          workspace: str, batch: str = "current") -> DataFrame:
     """Total purchase lines and post purchase_in movements on the order date.
 
-    Writes the lines with totals (replacing them), appends the movements as
-    batch ``batch`` and returns them as stored.
+    Stores the lines with totals and the movements as batch ``batch`` and
+    returns the movements as stored.
     """
-    totalled = replace_table(rules.line_totals(lines),
-                             os.path.join(workspace, "purchase_lines_with_totals"))
+    totalled = append_batch(rules.line_totals(lines),
+                            os.path.join(workspace, "purchase_lines_with_totals"), batch)
     stored = append_batch(rules.purchase_movements(purchase_orders, totalled),
                           os.path.join(workspace, "inventory_movements"), f"{batch}-purchases")
     return stored.select("line_id", "movement_type", "product_id", "quantity", "reference_id",

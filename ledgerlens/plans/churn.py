@@ -24,7 +24,7 @@ from ledgerlens.operators.splits import seeded_split
 from ledgerlens.plans.reports import order_totals
 from ledgerlens.session import checkpoint_dir, default_workspace
 from ledgerlens.sources.schemas import MONEY_SUM
-from ledgerlens.sources.sinks import replace_table
+from ledgerlens.sources.sinks import path_exists, replace_table
 from ledgerlens.sources.tables import open_tables
 
 CHURN_MONTHS = 6
@@ -248,8 +248,6 @@ def train_churn_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_churn_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score with the saved model, training and saving one first if absent."""
     folder = os.path.join(default_workspace(spark, tables_dir), "churn", "saved")
-    try:
-        PipelineModel.load(os.path.join(folder, "model"))
-    except Exception:
+    if not path_exists(spark, os.path.join(folder, "model")):
         train_churn_model(spark, tables_dir).collect()
     return score_churn_risk(spark, tables_dir, folder)

@@ -24,7 +24,7 @@ from ledgerlens.operators.encoding import apply_codes, category_codes
 from ledgerlens.operators.metrics import regression_metrics
 from ledgerlens.operators.splits import seeded_split
 from ledgerlens.session import checkpoint_dir, default_workspace
-from ledgerlens.sources.sinks import replace_table
+from ledgerlens.sources.sinks import path_exists, replace_table
 from ledgerlens.sources.tables import open_tables
 
 LAGS = (1, 2, 3)
@@ -296,24 +296,12 @@ def regression_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression_metrics(demand_features_job(spark, tables_dir), LABEL, "rolling_mean_3")
 
 
-# One fitted run per application and tables folder, so the forecast and the
-# importances of a session come from the same model and it is fitted once.
-_RUNS: dict[tuple[str, str], DemandRun] = {}
-
-
-def session_run(spark: SparkSession, tables_dir: str) -> DemandRun:
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
-    if key not in _RUNS:
-        _RUNS[key] = DemandRun(spark, tables_dir)
-    return _RUNS[key]
-
-
 def demand_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return session_run(spark, tables_dir).predictions()
+    return DemandRun(spark, tables_dir).predictions()
 
 
 def demand_feature_importance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return session_run(spark, tables_dir).importances()
+    return DemandRun(spark, tables_dir).importances()
 
 
 def train_demand_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -323,9 +311,7 @@ def train_demand_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_next_month_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast with the saved model, training and saving one first if absent."""
     folder = os.path.join(default_workspace(spark, tables_dir), "demand", "saved")
-    try:
-        model, dictionary = load_demand_model(spark, folder)
-    except Exception:
+    if not path_exists(spark, os.path.join(folder, "feature_importance", "_SUCCESS")):
         train_demand_model(spark, tables_dir).collect()
-        model, dictionary = load_demand_model(spark, folder)
+    model, dictionary = load_demand_model(spark, folder)
     return forecast_next_month(_monthly(spark, tables_dir), model, dictionary)

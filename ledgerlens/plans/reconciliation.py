@@ -58,11 +58,11 @@ def approx_buyers_by_industry(orders: DataFrame, items: DataFrame, customers: Da
 
     Each task keeps a fixed-size sketch per industry, so the cost does not
     grow with the number of distinct customers, and repeats cannot inflate
-    the estimate.  Buying customer ids are collapsed before the customer join
-    (partial aggregation, so a customer with a third of all orders is one row
-    per task), which keeps that join between unique keys.
+    the estimate: orders with lines meet their customers and go into the
+    sketches as they are, without any grouping by customer.
     """
-    buyers = order_totals(orders, items).select("customer_id").distinct().join(
+    sold = orders.join(items, orders["id"] == items["order_id"], "left_semi")
+    buyers = sold.select("customer_id").join(
         customers.select(F.col("id").alias("customer_id"), "industry"), "customer_id", "inner")
     return buyers.groupBy("industry").agg(
         F.approx_count_distinct("customer_id", relative_error).cast("double")

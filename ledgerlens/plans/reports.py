@@ -217,10 +217,7 @@ def stock_levels_from_totals(per_product: DataFrame, products: DataFrame) -> Dat
 
 def salesperson_performance(orders: DataFrame, items: DataFrame,
                             employees: DataFrame) -> DataFrame:
-    """Per salesperson name: distinct orders, revenue and mean line value.
-
-    ``employees`` has a fixed size, so it is broadcast explicitly.
-    """
+    """Per salesperson name: distinct orders, revenue and mean line value."""
     per_employee = order_totals(orders, items).groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("n_orders"),
         money_sum("revenue").alias("revenue"),
@@ -228,7 +225,7 @@ def salesperson_performance(orders: DataFrame, items: DataFrame,
     )
     staff = employees.select(F.col("id").alias("employee_id"), "full_name")
     return (
-        per_employee.join(F.broadcast(staff), "employee_id", "inner")
+        per_employee.join(staff, "employee_id", "inner")
         .groupBy("full_name")
         .agg(
             F.sum("n_orders").alias("total_orders"),

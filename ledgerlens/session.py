@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
@@ -46,7 +47,7 @@ def build_session(master: str | None = None, app_name: str = "ledgerlens",
     return builder.getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession, fallback: str | None = None) -> str:
     """The folder that every executor and the Spark driver can read and write.
 
     The cluster names it in ``spark.checkpoint.dir``; a checkpoint folder set
@@ -58,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not named:
         if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        named = tempfile.mkdtemp(prefix="ledgerlens-shared-")
+        named = fallback or tempfile.mkdtemp(prefix="ledgerlens-shared-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(named)
     return named
@@ -75,39 +76,29 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str | None:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """The checkpoint folder, set up if need be.
 
-    The session's setting wins.  Only when it is unset and ``fallback`` is
-    given is the fallback installed, as tests do.
+    ``fallback`` serves only a session that runs in one process and has no
+    shared folder; anywhere else a missing folder is an error.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if fallback:
-        sc.setCheckpointDir(fallback)
-        return sc.getCheckpointDir()
-    return None
+    return shared_folder(spark, fallback)
 
 
 def default_workspace(spark: SparkSession, tables_dir: str) -> str:
     """Where jobs keep their outputs when no folder is given.
 
     ``spark.ledgerlens.workspace`` if set, else a ``ledgerlens`` folder in the
-    session's warehouse.  One sub-folder per source folder keeps models and
-    outputs of different datasets apart.
+    session's warehouse.  The sub-folder carries a digest of the dataset's full
+    path, so datasets whose folders share a name stay apart.
     """
     base = spark.conf.get(WORKSPACE_CONF, None)
     if not base:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = os.path.join(_local_path(warehouse), "ledgerlens")
     label = re.sub(r"[^A-Za-z0-9_.-]+", "_", os.path.basename(os.path.normpath(tables_dir)))
-    return os.path.join(base, label or "default")
+    full = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(_local_path(tables_dir))
+    return os.path.join(base, f"{label or 'root'}-{hashlib.sha256(full.encode()).hexdigest()[:12]}")
 
 
 def _local_path(uri: str) -> str:

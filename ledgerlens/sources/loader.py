@@ -132,11 +132,12 @@ def append_table(spark: SparkSession, batch: DataFrame, store: str, name: str,
     stored = read_stored(spark, store, name)
     parents = {p: read_stored(spark, store, p) for p in set(table.foreign_keys.values())
                if p != name}
+    # The batch is known by its content, so only a replay replaces its bad rows.
+    content = batch.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))).first()
+    label = f"{content[0]}-{content[1] or 0}"
     classified = classify_batch(conformed, stored, table, parents)
-    if checkpoint_dir(spark, os.path.join(store, "_checkpoints")):
-        classified = classified.checkpoint()
-    else:
-        classified = classified.persist()
+    checkpoint_dir(spark, os.path.join(store, "_checkpoints"))
+    classified = classified.checkpoint()
     per_status = classified.groupBy(STATUS).agg(
         F.count(F.lit(1)).alias("n"), F.sum(COPIES).alias("copies")).collect()
     counts = {r[STATUS]: r["n"] for r in per_status}
@@ -145,11 +146,10 @@ def append_table(spark: SparkSession, batch: DataFrame, store: str, name: str,
     (
         classified.filter(F.col(STATUS) == "quarantined")
         .select(F.to_json(F.struct(*table.columns)).alias("row"),
-                F.col(REASONS).alias("reasons"), F.lit(name).alias("table_name"))
+                F.col(REASONS).alias("reasons"), F.lit(name).alias("table_name"), F.lit(label).alias("batch"))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("table_name").parquet(os.path.join(store, QUARANTINE))
+        .partitionBy("table_name", "batch").parquet(os.path.join(store, QUARANTINE))
     )
-    classified.unpersist()
     return {
         "rows_read": sum(r["copies"] for r in per_status),
         "rows_loaded": counts.get("loaded", 0),
@@ -171,7 +171,8 @@ def load_raw_tables(spark: SparkSession, raw_dir: str, store: str,
     mark_store(spark, store)
     results = []
     for name in [t for t in LOAD_ORDER if t in tables]:
-        batch = spark.read.parquet(table_path(raw_dir, name))
+        # Part files may differ in their columns: what one part lacks is NULL there.
+        batch = spark.read.option("mergeSchema", "true").parquet(table_path(raw_dir, name))
         counts = append_table(spark, batch, store, name, load_ts)
         results.append((name, counts["rows_read"], counts["rows_loaded"],
                         counts["rows_quarantined"], counts["rows_skipped"]))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 BATCH_COLUMN = "batch"
 
@@ -32,18 +34,13 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def append_batch(df: DataFrame, path: str, batch: str | int) -> DataFrame:
     """Append ``df`` to the table at ``path`` as batch ``batch``.
 
-    Batches are partitions overwritten dynamically, so replaying a batch
-    after a failure replaces its earlier attempt instead of adding a copy.
+    Each batch has a partition folder of its own that a replay replaces as a
+    whole, so rows that the replay lacks go, also when it is empty.
     Returns the rows of that batch as stored.
     """
-    (
-        df.withColumn(BATCH_COLUMN, F.lit(str(batch)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(path)
-    )
-    stored = read_batches(df.sparkSession, path, df.schema.add(BATCH_COLUMN, "string"))
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={quote(str(batch), safe='')}")
+    schema = StructType([*df.schema.fields, StructField(BATCH_COLUMN, StringType())])
+    stored = read_batches(df.sparkSession, path, schema)
     return stored.filter(F.col(BATCH_COLUMN) == str(batch)).drop(BATCH_COLUMN)
 
 
@@ -60,12 +57,14 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def publish_views(spark: SparkSession, relations: dict[str, DataFrame], folder: str) -> dict[str, int]:
-    """Materialize each relation under ``folder/<name>`` and expose it to SQL
-    clients of the session as a view of that name, replacing earlier
-    versions.  Returns the row count of each published relation."""
+    """Publish each relation as a catalog table of its name for all SQL clients.
+
+    A version is written completely, in a new folder under ``folder/<name>``,
+    before the name moves to it.  Returns the row count of each relation."""
     counts = {}
     for name, df in relations.items():
-        stored = replace_table(df, os.path.join(folder, name))
-        stored.createOrReplaceTempView(name)
-        counts[name] = stored.count()
+        version = os.path.join(folder, name, uuid.uuid4().hex)
+        counts[name] = replace_table(df, version).count()
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        spark.catalog.createTable(name, path=version, source="parquet")
     return counts
