@@ -16,17 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import (
     booking,
+    buying,
     checks,
     churn,
     demand,
     inventory,
     jobs,
     models,
+    purchasing,
     receivables,
     reconciliation,
     reports,
+    service,
 )
 from ledgerlens.session import build_session
+from ledgerlens.sources import extract
 from ledgerlens.streaming import ledger, monthly_profit, stock
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -35,8 +39,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 def available_jobs() -> dict[str, Job]:
     """Every job taking (spark, tables_dir), by name."""
     found: dict[str, Job] = {}
-    for module in (booking, checks, churn, demand, inventory, jobs, models, receivables,
-                   reconciliation, reports, ledger, monthly_profit, stock):
+    for module in (booking, buying, checks, churn, demand, inventory, jobs, models, purchasing, receivables,
+                   reconciliation, reports, service, extract, ledger, monthly_profit, stock):
         for attr in dir(module):
             if attr.endswith("_job") and not attr.startswith("_"):
                 found[attr[: -len("_job")]] = getattr(module, attr)

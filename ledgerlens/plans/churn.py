@@ -15,14 +15,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.encoding import apply_codes, category_codes
 from ledgerlens.operators.metrics import classification_report, classification_summary
 from ledgerlens.operators.splits import seeded_split
 from ledgerlens.plans.reports import order_totals
-from ledgerlens.session import checkpoint_dir, default_workspace
+from ledgerlens.session import checkpoint_dir, default_workspace, stored
 from ledgerlens.sources.schemas import MONEY_SUM
 from ledgerlens.sources.sinks import path_exists, replace_table
 from ledgerlens.sources.tables import open_tables
@@ -154,9 +154,13 @@ class ChurnRun:
 
 def save_churn_model(run: ChurnRun, folder: str) -> None:
     """Store the fitted pipeline with its industry and city dictionaries."""
-    run.model.write().overwrite().save(os.path.join(folder, "model"))
-    replace_table(run.industry_codes, os.path.join(folder, "industry_codes"))
-    replace_table(run.city_codes, os.path.join(folder, "city_codes"))
+    _save(run.model, run.industry_codes, run.city_codes, folder)
+
+
+def _save(model: PipelineModel, industry_codes: DataFrame, city_codes: DataFrame, folder: str) -> None:
+    model.write().overwrite().save(os.path.join(folder, "model"))
+    replace_table(industry_codes, os.path.join(folder, "industry_codes"))
+    replace_table(city_codes, os.path.join(folder, "city_codes"))
 
 
 def train_churn_model(spark: SparkSession, tables_dir: str,
@@ -188,6 +192,46 @@ def score_churn_risk(spark: SparkSession, tables_dir: str, folder: str) -> DataF
     )
 
 
+def future_churn_rows(customers: DataFrame, orders: DataFrame, items: DataFrame,
+                      as_of: Column) -> DataFrame:
+    """Customers that ordered up to ``as_of``, summarised as if it were today.
+
+    Their label says whether they have no later order.
+    """
+    past, later = orders.filter(F.col("order_date") <= as_of), orders.filter(F.col("order_date") > as_of)
+    stayed = later.select("customer_id").distinct().withColumn("_stayed", F.lit(1))
+    return (
+        customer_order_summary(customers, past, items).filter("total_orders > 0")
+        .join(stayed, "customer_id", "left")
+        .withColumn("global_max_order_date", as_of)
+        .withColumn(LABEL, F.when(F.col("_stayed").isNull(), 1).otherwise(0))
+    )
+
+
+def predict_future_churn(customers: DataFrame, orders: DataFrame, items: DataFrame, folder: str) -> DataFrame:
+    """Probability that each customer stops ordering in the next six months.
+
+    The model learns from customers as they were six months before the newest
+    order, and from who of them ordered since.  It is saved in ``folder`` with
+    its dictionaries and ``holdout_report``, the scores per class on customers
+    held out from fitting.
+    """
+    known = orders.join(customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+    last_day = F.lit(known.agg(F.max("order_date")).first()[0]).cast("date")
+    everyone = customer_order_summary(customers, known, items)
+    industry, city = (stored(category_codes(everyone, c), f"{c}-codes") for c in ("industry", "city"))
+    rows = future_churn_rows(customers, known, items, F.add_months(last_day, -CHURN_MONTHS))
+    split = stored(churn_split(churn_features(rows, industry, city)), "churn-rows")
+    train = split.filter("not is_test")
+    model = churn_pipeline(train.count()).fit(train)
+    _save(model, industry, city, folder)
+    held_out = model.transform(split.filter("is_test")).select(LABEL, F.col("prediction").cast("int").alias("prediction"))
+    replace_table(classification_report(held_out, LABEL, "prediction"), os.path.join(folder, "holdout_report"))
+    now = churn_features(future_churn_rows(customers, known, items, last_day), industry, city)
+    return model.transform(now).select("customer_id", "days_since_last_order",
+                                       vector_to_array("probability")[1].alias("churn_probability"))
+
+
 # Jobs reading the stored tables under a folder.
 
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,3 +295,10 @@ def score_churn_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not path_exists(spark, os.path.join(folder, "model")):
         train_churn_model(spark, tables_dir).collect()
     return score_churn_risk(spark, tables_dir, folder)
+
+
+def predict_future_churn_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    folder = os.path.join(default_workspace(spark, tables_dir), "future_churn")
+    return predict_future_churn(t.current("customers"), t.current("sales_orders"),
+                                t.current("sales_order_items"), folder)

@@ -11,6 +11,7 @@ model parameters and metrics reach the driver.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -23,7 +24,7 @@ from ledgerlens.functions.columns import month_start
 from ledgerlens.operators.encoding import apply_codes, category_codes
 from ledgerlens.operators.metrics import regression_metrics
 from ledgerlens.operators.splits import seeded_split
-from ledgerlens.session import checkpoint_dir, default_workspace
+from ledgerlens.session import checkpoint_dir, default_workspace, stored
 from ledgerlens.sources.sinks import path_exists, replace_table
 from ledgerlens.sources.tables import open_tables
 
@@ -45,6 +46,8 @@ MLLIB_STEP_SIZE = LEARNING_RATE / 2
 # together (test error 1.8x the rolling-mean baseline with 32 bins at 300k
 # lines, 0.93x with 1024); fine bins approach exact split search.
 MAX_BINS = 1024
+# Months that a backtest predicts.
+BACKTEST_MONTHS = 6
 
 
 def _by_product():
@@ -250,6 +253,30 @@ def forecast_next_month(monthly: DataFrame, model: PipelineModel,
     return model.transform(coded).select("product_id", "month", "prediction")
 
 
+def backtest_demand_model(features: DataFrame, months: int = BACKTEST_MONTHS) -> DataFrame:
+    """Error of the model in each of the latest months when trained on earlier ones only.
+
+    One row per month, with the error of the rolling mean for comparison.
+    The rows are written once; every fit reads its part of them.
+    """
+    features = stored(features, "demand-features")
+    sizes = features.groupBy("month").count().orderBy("month").collect()  # one row a month
+    tested = []
+    for k in range(max(1, len(sizes) - months), len(sizes)):
+        month = F.lit(sizes[k]["month"])
+        model = demand_pipeline().fit(features.filter(F.col("month") < month))
+        scored = model.transform(features.filter(F.col("month") == month))
+        tested.append(scored.select("month", F.lit(sum(r["count"] for r in sizes[:k])).cast("bigint").alias("n_train"),
+                                    (F.col("prediction") - F.col(LABEL)).alias("error"),
+                                    (F.col("rolling_mean_3") - F.col(LABEL)).alias("naive_error")))
+    if not tested:
+        tested = [features.limit(0).select("month", *[F.lit(0).cast(t).alias(c) for c, t in (
+            ("n_train", "bigint"), ("error", "double"), ("naive_error", "double"))])]
+    return reduce(DataFrame.unionByName, tested).groupBy("month", "n_train").agg(
+        F.count(F.lit(1)).alias("n_test"), F.avg(F.abs("error")).alias("mae"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"), F.avg(F.abs("naive_error")).alias("naive_mae"))
+
+
 # Jobs reading the stored tables under a folder.
 
 def _monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,3 +342,7 @@ def forecast_next_month_demand_job(spark: SparkSession, tables_dir: str) -> Data
         train_demand_model(spark, tables_dir).collect()
     model, dictionary = load_demand_model(spark, folder)
     return forecast_next_month(_monthly(spark, tables_dir), model, dictionary)
+
+
+def backtest_demand_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backtest_demand_model(demand_features_job(spark, tables_dir))

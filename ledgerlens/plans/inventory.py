@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import money_sum, month_start
 from ledgerlens.operators.load_rules import post_inventory_ledger
+from ledgerlens.sources.schemas import MONEY_SUM
 from ledgerlens.sources.tables import open_tables
 
+log = logging.getLogger(__name__)
+
 POSTED_TYPES = ("sale_out", "purchase_in")
 
 
@@ -108,3 +114,51 @@ def stock_valuation(movements: DataFrame, products: DataFrame) -> DataFrame:
 def stock_valuation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
     return stock_valuation(t.current("inventory_movements"), t.current("products"))
+
+
+def site_stock_rollforward(warehouses: DataFrame, movements: DataFrame, products: DataFrame) -> DataFrame:
+    """Per warehouse and month, stock value at the start, received, issued and at the end.
+
+    Values use each product's current cost price.  Movements of unknown sites
+    form one more group without id and name.  Movements are summed per
+    product, site and month before they meet the catalog.
+    """
+    quantity = F.col("quantity").cast("bigint")
+    moved = movements.groupBy("product_id", "warehouse_id", month_start("movement_date").alias("month")).agg(
+        F.sum(F.greatest(quantity, F.lit(0))).alias("received"), F.sum(F.greatest(-quantity, F.lit(0))).alias("issued"))
+    sites = warehouses.select(F.col("id").alias("site"), F.col("name").alias("warehouse_name"))
+    monthly = (
+        moved.join(products.select(F.col("id").alias("product_id"), "cost_price"), "product_id")
+        .join(sites.select("site"), F.col("warehouse_id") == F.col("site"), "left")
+        .groupBy("site", "month")
+        .agg(*[money_sum(F.col(c) * F.col("cost_price")).alias(c) for c in ("received", "issued")])
+    )
+    first, last = monthly.agg(F.min("month")).scalar(), monthly.agg(F.max("month")).scalar()
+    unknown = monthly.filter("site is null").select("site", F.lit(None).cast("string").alias("warehouse_name")).distinct()
+    calendar = sites.union(unknown).select(
+        "*", F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("at"))
+    so_far = Window.partitionBy("warehouse_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    none = F.lit(0).cast(MONEY_SUM)
+    return (
+        calendar.withColumnRenamed("site", "warehouse_id")
+        .join(monthly, F.col("warehouse_id").eqNullSafe(F.col("site")) & (F.col("at") == F.col("month")), "left")
+        .select("warehouse_id", "warehouse_name", F.col("at").alias("month"),
+                F.coalesce("received", none).alias("received"), F.coalesce("issued", none).alias("issued"))
+        .withColumn("closing", F.sum(F.col("received") - F.col("issued")).over(so_far).cast(MONEY_SUM))
+        .select("warehouse_id", "warehouse_name", "month",
+                (F.col("closing") - F.col("received") + F.col("issued")).cast(MONEY_SUM).alias("opening"),
+                "received", "issued", "closing")
+    )
+
+
+def bad_warehouse_ids(warehouses: DataFrame) -> DataFrame:
+    """Ids that are NULL or occur more than once, with their number of rows."""
+    return warehouses.groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter("id is null or n > 1")
+
+
+def site_stock_rollforward_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The roll-forward; logs a warning for each NULL or repeated warehouse id."""
+    t = open_tables(spark, tables_dir)
+    for row in bad_warehouse_ids(t.raw("warehouses")).toLocalIterator():
+        log.warning("warehouses.id: %s is in %d rows", row["id"], row["n"])
+    return site_stock_rollforward(t.current("warehouses"), t.current("inventory_movements"), t.current("products"))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import line_value, money_sum
+from ledgerlens.functions.columns import line_value, money_sum, month_start
+from ledgerlens.operators.running import running_sums
 from ledgerlens.plans.reports import overdue_invoices, paid_per_invoice
 from ledgerlens.sources.schemas import MONEY_SUM
 from ledgerlens.sources.tables import open_tables
@@ -103,6 +104,51 @@ def invoice_reconciliation(invoices: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def days_sales_outstanding(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per month, receivables at its end against its invoiced sales, in days.
+
+    A payment lowers the receivables from its own month on, or from its
+    invoice's month if that is later.  Only monthly totals, one row a month,
+    are summed in order.
+    """
+    issued = invoices.select(F.col("id").alias("invoice_id"), month_start("issue_date").alias("month"), "total_amount")
+    invoiced = issued.groupBy("month").agg(money_sum("total_amount").alias("invoiced"))
+    paid = (
+        payments.join(issued, "invoice_id")
+        .groupBy(F.greatest("month", month_start("payment_date")).alias("month"))
+        .agg(money_sum("amount").alias("paid"))
+    )
+    months = invoiced.agg(F.min("month").alias("first"), F.max("month").alias("last")).select(
+        F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    none = F.lit(0).cast(MONEY_SUM)
+    return (
+        months.join(invoiced, "month", "left").join(paid, "month", "left")
+        .withColumn("invoiced", F.coalesce("invoiced", none))
+        .withColumn("receivable", F.sum(F.col("invoiced") - F.coalesce("paid", none)).over(so_far).cast(MONEY_SUM))
+        .select("month", "invoiced", "receivable",
+                F.when(F.col("invoiced") != 0, F.col("receivable").cast("double") / F.col("invoiced").cast("double")
+                       * F.dayofmonth(F.last_day("month"))).alias("dso"))
+    )
+
+
+def customer_statements(orders: DataFrame, customers: DataFrame, invoices: DataFrame,
+                        payments: DataFrame) -> DataFrame:
+    """Every invoice and payment of each customer in date order with the running balance."""
+    owner = orders.select(F.col("id").alias("order_id"), "customer_id").join(
+        customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+    billed = invoices.join(owner, "order_id").select(
+        "customer_id", F.lit("invoice").alias("entry_type"), F.col("id").alias("entry_id"),
+        F.col("issue_date").alias("entry_date"), F.col("total_amount").cast(MONEY_SUM).alias("amount"))
+    paid = payments.join(billed.select("customer_id", F.col("entry_id").alias("invoice_id")), "invoice_id").select(
+        "customer_id", F.lit("payment").alias("entry_type"), F.col("id").alias("entry_id"),
+        F.col("payment_date").alias("entry_date"), (-F.col("amount")).cast(MONEY_SUM).alias("amount"))
+    entries = running_sums(billed.unionByName(paid), "customer_id", "entry_date", ["entry_type", "entry_id"],
+                           {"balance": "amount"})
+    return entries.select("customer_id", "entry_type", "entry_id", "entry_date", "amount",
+                          F.col("balance").cast(MONEY_SUM).alias("balance"))
+
+
 # Jobs reading the stored tables under a folder.
 
 def receivables_aging_job(spark: SparkSession, tables_dir: str,
@@ -127,3 +173,14 @@ def invoice_status_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invoice_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
     return invoice_reconciliation(t.current("invoices"), t.current("sales_order_items"))
+
+
+def days_sales_outstanding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return days_sales_outstanding(t.current("invoices"), t.current("payments"))
+
+
+def customer_statements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return customer_statements(t.current("sales_orders"), t.current("customers"),
+                               t.current("invoices"), t.current("payments"))

@@ -69,12 +69,15 @@ b_sales_orders AS (
       OR order_date IS NULL
       OR customer_id IS NULL
       OR COALESCE(length(status) > 50, false)
-      OR id IN (SELECT id FROM d_sales_orders WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1)
+      OR (id, created_at) IN (SELECT (id, created_at) FROM d_sales_orders WHERE id IS NOT NULL GROUP BY id, created_at HAVING COUNT(*) > 1)
       OR (customer_id IS NOT NULL AND customer_id NOT IN (SELECT id FROM g_customers))
       OR (employee_id IS NOT NULL AND employee_id NOT IN (SELECT id FROM g_employees)), false) AS bad
   FROM d_sales_orders
 ),
-g_sales_orders AS (SELECT * FROM b_sales_orders WHERE NOT bad),
+g_sales_orders AS (
+  SELECT * FROM b_sales_orders WHERE NOT bad
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_at DESC) = 1
+),
 d_sales_order_items AS (SELECT DISTINCT * FROM sales_order_items),
 b_sales_order_items AS (
   SELECT *, COALESCE(
@@ -176,7 +179,7 @@ SELECT 'products' AS table_name, (SELECT COUNT(*) FROM products)::BIGINT AS rows
 UNION ALL
 SELECT 'suppliers' AS table_name, (SELECT COUNT(*) FROM suppliers)::BIGINT AS rows_read, COUNT(*) FILTER (WHERE NOT bad)::BIGINT AS rows_loaded, COUNT(*) FILTER (WHERE bad)::BIGINT AS rows_quarantined, 0::BIGINT AS rows_skipped FROM b_suppliers
 UNION ALL
-SELECT 'sales_orders' AS table_name, (SELECT COUNT(*) FROM sales_orders)::BIGINT AS rows_read, COUNT(*) FILTER (WHERE NOT bad)::BIGINT AS rows_loaded, COUNT(*) FILTER (WHERE bad)::BIGINT AS rows_quarantined, 0::BIGINT AS rows_skipped FROM b_sales_orders
+SELECT 'sales_orders' AS table_name, (SELECT COUNT(*) FROM sales_orders)::BIGINT AS rows_read, (SELECT COUNT(*) FROM g_sales_orders)::BIGINT AS rows_loaded, COUNT(*) FILTER (WHERE bad)::BIGINT AS rows_quarantined, (COUNT(*) FILTER (WHERE NOT bad) - (SELECT COUNT(*) FROM g_sales_orders))::BIGINT AS rows_skipped FROM b_sales_orders
 UNION ALL
 SELECT 'sales_order_items' AS table_name, (SELECT COUNT(*) FROM sales_order_items)::BIGINT AS rows_read, COUNT(*) FILTER (WHERE NOT bad)::BIGINT AS rows_loaded, COUNT(*) FILTER (WHERE bad)::BIGINT AS rows_quarantined, 0::BIGINT AS rows_skipped FROM b_sales_order_items
 UNION ALL

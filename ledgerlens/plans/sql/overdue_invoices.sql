@@ -1,25 +1,18 @@
 -- Invoices past due on 2025-01-01, not marked 'paid', with a positive balance.
-WITH inv AS (
-  SELECT * FROM invoices
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_at DESC) = 1
-), o AS (
-  SELECT * FROM sales_orders
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_at DESC) = 1
-), c AS (
-  SELECT * FROM customers
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_at DESC) = 1
-), pay AS (
-  SELECT DISTINCT * FROM payments
+WITH v AS (SELECT * FROM invoices QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_at DESC) = 1),
+o AS (SELECT * FROM sales_orders QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_at DESC) = 1),
+c AS (SELECT * FROM customers QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_at DESC) = 1),
+y AS (SELECT * FROM payments QUALIFY row_number() OVER (PARTITION BY id ORDER BY id) = 1),
+paid AS (SELECT invoice_id, SUM(amount) AS paid FROM y GROUP BY invoice_id),
+owed AS (
+  SELECT v.*, COALESCE(paid, 0) AS paid FROM v LEFT JOIN paid ON paid.invoice_id = v.id
+  WHERE due_date < DATE '2025-01-01' AND status <> 'paid'
+),
+late AS (
+  SELECT company_name, invoice_number, due_date, total_amount, SUM(paid)::DECIMAL(38,2) AS paid
+  FROM owed JOIN o ON o.id = owed.order_id JOIN c ON c.id = o.customer_id
+  GROUP BY ALL
 )
-SELECT c.company_name, inv.invoice_number, inv.due_date, inv.total_amount,
-       CAST(COALESCE(SUM(pay.amount), 0) AS DECIMAL(38,2)) AS paid,
-       CAST(inv.total_amount - COALESCE(SUM(pay.amount), 0) AS DECIMAL(38,2)) AS outstanding,
-       CAST(DATE '2025-01-01' - inv.due_date AS INTEGER) AS days_overdue
-FROM inv
-JOIN o ON inv.order_id = o.id
-JOIN c ON o.customer_id = c.id
-LEFT JOIN pay ON pay.invoice_id = inv.id
-WHERE inv.due_date < DATE '2025-01-01' AND inv.status <> 'paid'
-GROUP BY c.company_name, inv.invoice_number, inv.due_date, inv.total_amount
-HAVING inv.total_amount - COALESCE(SUM(pay.amount), 0) > 0
-ORDER BY days_overdue DESC, c.company_name, inv.invoice_number, inv.total_amount
+SELECT *, (total_amount - paid)::DECIMAL(38,2) AS outstanding, (DATE '2025-01-01' - due_date)::INTEGER AS days_overdue
+FROM late WHERE paid < total_amount
+ORDER BY days_overdue DESC, company_name, invoice_number, total_amount

@@ -12,16 +12,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.sources.schemas import TABLES
-from ledgerlens.sources.tables import open_tables
+from ledgerlens.sources.schemas import SITE_TABLES, TABLES
+from ledgerlens.sources.sinks import path_exists
+from ledgerlens.sources.tables import open_tables, table_path
+
+# Units sold per product and month, the extract that demand models train on.
+DEMAND_EXTRACT = """
+SELECT CAST(trunc(o.order_date, 'month') AS date) AS month, p.id AS product_id,
+       p.name AS product_name, p.category, SUM(i.quantity) AS total_quantity
+FROM sales_order_items i
+JOIN sales_orders o ON o.id = i.order_id
+JOIN products p ON p.id = i.product_id
+GROUP BY 1, 2, 3, 4
+ORDER BY month, product_id
+"""
 
 
 def register_tables(spark: SparkSession, tables_dir: str, prefix: str = "") -> list[str]:
-    """Register each table's current rows as a temporary view; returns the
-    view names."""
+    """Register the current rows of each table in the folder as a temporary
+    view; returns the view names."""
     t = open_tables(spark, tables_dir)
     names = []
-    for name in TABLES:
+    for name in TABLES | SITE_TABLES:
+        if not path_exists(spark, table_path(tables_dir, name)):
+            continue
         view = f"{prefix}{name}"
         t.current(name).createOrReplaceTempView(view)
         names.append(view)
@@ -38,6 +52,11 @@ def sql_extract(spark: SparkSession, query: str, tables_dir: str | None = None)
     return spark.sql(query)
 
 
+def sql_extract_job(spark: SparkSession, tables_dir: str, query: str = DEMAND_EXTRACT) -> DataFrame:
+    """Rows of any SQL query over the tables; without one, the demand extract."""
+    return sql_extract(spark, query, tables_dir)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str,
               lower_bound: int, upper_bound: int, num_partitions: int,
               properties: dict[str, str] | None = None) -> DataFrame:

@@ -13,6 +13,10 @@ batch, its natural key (product code, invoice number) is used by another id,
 or a non-NULL foreign key has no stored parent.  Tables load parents first,
 so a child sees the parents loaded in the same run.
 
+Sales orders are sent again when their status changes.  Rows of one order that
+differ in ``created_at`` are versions: the latest good one is stored, replacing
+an older stored version, and older incoming ones are skipped.
+
 Every check is a set operation (distinct rows, keyed joins and grouped
 counts); nothing is looped over on the driver.  The classified batch
 is checkpointed once so the appended rows, the quarantine and the counts all
@@ -22,15 +26,16 @@ come from the same materialized classification.
 from __future__ import annotations
 
 import os
+import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.load_rules import conform_table
 from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources.schemas import LOAD_ORDER, TableSpec, spec
-from ledgerlens.sources.sinks import path_exists
+from ledgerlens.sources.sinks import move_path, path_exists
 from ledgerlens.sources.tables import mark_store, table_path
 
 QUARANTINE = "_quarantine"
@@ -44,11 +49,32 @@ def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame:
     """The stored rows of a table, or an empty table before its first load."""
     path = table_path(store, name)
     schema = spec(name).schema
+    if not path_exists(spark, path) and path_exists(spark, _next_path(path)):
+        move_path(spark, _next_path(path), path)  # finishes an interrupted replacement
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
+def _next_path(path: str) -> str:
+    return f"{path}.next"
+
+
+def replace_stored(spark: SparkSession, rows: DataFrame, store: str, name: str) -> None:
+    """Let ``rows`` take the place of a stored table that they were read from.
+
+    They are written completely before the old table moves aside to
+    ``_replaced``, where it stays until someone removes it.
+    """
+    path = table_path(store, name)
+    aside = os.path.join(store, "_replaced", f"{name}-{uuid.uuid4().hex}")
+    if path_exists(spark, _next_path(path)):
+        move_path(spark, _next_path(path), f"{aside}-unfinished")
+    rows.write.parquet(_next_path(path))
+    move_path(spark, path, aside)
+    move_path(spark, _next_path(path), path)
+
+
 def _reason(cond: Column, text: str) -> Column:
     return F.when(cond, F.lit(text))
 
@@ -68,10 +94,13 @@ def classify_batch(batch: DataFrame, stored: DataFrame, table: TableSpec,
     rows = with_copies.join(prior, with_copies["id"] == prior["_s_id"], "left")
     same_values = reduce(lambda a, b: a & b,
                          [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in cols])
+    same_version = (F.col("created_at").eqNullSafe(F.col("_s_created_at")) if table.keeps_latest
+                    else F.lit(True))
     rows = rows.select(
         *cols, COPIES,
         (F.col("_s_id").isNotNull() & same_values).alias("_same"),
-        (F.col("_s_id").isNotNull() & ~same_values).alias("_stored_other"),
+        (F.col("_s_id").isNotNull() & ~same_values & same_version).alias("_stored_other"),
+        *([F.col("_s_created_at").alias("_stored_version")] if table.keeps_latest else []),
     )
 
     reasons: list[Column] = []
@@ -80,12 +109,13 @@ def classify_batch(batch: DataFrame, stored: DataFrame, table: TableSpec,
     for c, n in table.lengths.items():
         reasons.append(_reason(F.length(F.col(c)) > n, f"{c} longer than {n}"))
 
-    # Ids held by more than one distinct row of the batch.
+    # Ids (or versions of them) held by more than one distinct row of the batch.
+    version = F.coalesce("created_at", F.lit("0001-01-01").cast("timestamp_ntz")) if table.keeps_latest else F.lit(0)
     shared_ids = (
-        distinct.filter(F.col("id").isNotNull()).groupBy("id").count()
-        .filter(F.col("count") > 1).select("id", F.lit(True).alias("_shared_id"))
+        distinct.filter(F.col("id").isNotNull()).groupBy("id", version.alias("_version")).count()
+        .filter(F.col("count") > 1).select("id", "_version", F.lit(True).alias("_shared_id"))
     )
-    rows = rows.join(shared_ids, "id", "left")
+    rows = rows.withColumn("_version", version).join(shared_ids, ["id", "_version"], "left")
     reasons.append(_reason(F.col("_shared_id").isNotNull(), "id repeated with other values"))
     reasons.append(_reason(F.col("_stored_other"), "id stored with other values"))
 
@@ -108,30 +138,41 @@ def classify_batch(batch: DataFrame, stored: DataFrame, table: TableSpec,
         reasons.append(_reason(F.col(column).isNotNull() & F.col(f"_has_{column}").isNull(),
                                f"{column} has no parent in {parent}"))
 
-    found = F.filter(F.array(*reasons), lambda r: r.isNotNull())
+    rows = rows.withColumn("_found", F.filter(F.array(*reasons), lambda r: r.isNotNull()))
+    found = F.col("_found")
+    outdated = F.lit(False)
+    if table.keeps_latest:
+        good = F.when((F.size(found) == 0) & ~F.col("_same"), F.col("created_at"))
+        rows = rows.withColumn("_latest", F.greatest(
+            F.max(good).over(Window.partitionBy("id")), F.col("_stored_version")))
+        outdated = ((F.size(found) == 0) & F.col("_latest").isNotNull()
+                    & F.coalesce(F.col("created_at") < F.col("_latest"), F.lit(True)))
     return rows.select(
         *cols, COPIES,
         F.when(F.col("_same"), F.array().cast("array<string>")).otherwise(found).alias(REASONS),
-        F.when(F.col("_same"), F.lit("skipped"))
+        F.when(F.col("_same") | outdated, F.lit("skipped"))
         .when(F.size(found) > 0, F.lit("quarantined"))
         .otherwise(F.lit("loaded")).alias(STATUS),
     )
 
 
 def append_table(spark: SparkSession, batch: DataFrame, store: str, name: str,
-                 load_ts: str | None = None) -> dict[str, int]:
+                 load_ts: str | None = None,
+                 parents: dict[str, DataFrame] | None = None) -> dict[str, int]:
     """Append one raw batch to the stored table ``store/<name>.parquet``.
 
     The batch is conformed to the declared schema, checked against the
     declared rules and the rows already stored, and only good rows are
     appended (bulk, as new files); bad rows go to the quarantine with their
-    reasons.  Returns rows_read, rows_loaded, rows_quarantined, rows_skipped.
+    reasons.  Foreign keys are looked up in ``parents``, or in the store for
+    tables not given there.  Returns rows_read, rows_loaded, rows_quarantined, rows_skipped.
     """
     table = spec(name)
     conformed = conform_table(batch, table, load_ts)
     stored = read_stored(spark, store, name)
-    parents = {p: read_stored(spark, store, p) for p in set(table.foreign_keys.values())
-               if p != name}
+    parents = parents or {}
+    parents = {p: parents[p] if p in parents else read_stored(spark, store, p)
+               for p in set(table.foreign_keys.values()) if p != name}
     # The batch is known by its content, so only a replay replaces its bad rows.
     content = batch.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))).first()
     label = f"{content[0]}-{content[1] or 0}"
@@ -142,7 +183,12 @@ def append_table(spark: SparkSession, batch: DataFrame, store: str, name: str,
         F.count(F.lit(1)).alias("n"), F.sum(COPIES).alias("copies")).collect()
     counts = {r[STATUS]: r["n"] for r in per_status}
     good = classified.filter(F.col(STATUS) == "loaded").select(*table.columns)
-    good.write.mode("append").parquet(table_path(store, name))
+    older = stored.join(good.select("id"), "id", "left_semi") if table.keeps_latest else None
+    if older is not None and not older.isEmpty():
+        kept = stored.join(good.select("id"), "id", "left_anti").select(*table.columns)
+        replace_stored(spark, kept.unionByName(good), store, name)
+    else:
+        good.write.mode("append").parquet(table_path(store, name))
     (
         classified.filter(F.col(STATUS) == "quarantined")
         .select(F.to_json(F.struct(*table.columns)).alias("row"),

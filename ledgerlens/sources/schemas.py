@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve business tables.
+"""Declared schemas of the business tables.
 
 Each table is described once: its Spark schema (column order is the stored
 order), the columns that must not be NULL, string length limits, defaults for
@@ -29,6 +29,8 @@ class TableSpec:
     defaults: dict[str, object] = field(default_factory=dict)
     foreign_keys: dict[str, str] = field(default_factory=dict)
     natural_keys: tuple[str, ...] = ()
+    # Rows of one id that differ in created_at are versions; the latest is stored.
+    keeps_latest: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -102,6 +104,7 @@ SALES_ORDERS = TableSpec(
     lengths={"status": 50},
     defaults={"status": "pending"},
     foreign_keys={"customer_id": "customers", "employee_id": "employees"},
+    keeps_latest=True,
 )
 
 SALES_ORDER_ITEMS = TableSpec(
@@ -168,6 +171,29 @@ OPERATIONAL_COSTS = TableSpec(
     foreign_keys={"employee_id": "employees"},
 )
 
+WAREHOUSES = TableSpec(
+    "warehouses",
+    _struct(("id", _L), ("name", _S), ("city", _S), ("address", _S), ("created_at", _TS)),
+    required=("id", "name"),
+)
+
+SERVICE_RECORDS = TableSpec(
+    "service_records",
+    _struct(("id", _L), ("sold_item_id", _L), ("service_date", _D), ("service_type", _S),
+            ("technician_id", _L), ("notes", _S), ("created_at", _TS)),
+    required=("id",),
+    lengths={"service_type": 100},
+    foreign_keys={"sold_item_id": "sales_order_items", "technician_id": "employees"},
+)
+
+SERVICE_PARTS = TableSpec(
+    "service_parts",
+    _struct(("id", _L), ("service_record_id", _L), ("product_id", _L), ("quantity", _I),
+            ("unit_price", MONEY)),
+    required=("id",),
+    foreign_keys={"service_record_id": "service_records", "product_id": "products"},
+)
+
 # Parents come before children: this is the load order.
 TABLES: dict[str, TableSpec] = {
     s.name: s
@@ -180,9 +206,13 @@ TABLES: dict[str, TableSpec] = {
 
 LOAD_ORDER: tuple[str, ...] = tuple(TABLES)
 
+# Sites and equipment service: read where a company keeps them, loaded by their own job.
+SITE_TABLES: dict[str, TableSpec] = {s.name: s for s in (WAREHOUSES, SERVICE_RECORDS, SERVICE_PARTS)}
+
 
 def spec(name: str) -> TableSpec:
+    known = TABLES | SITE_TABLES
     try:
-        return TABLES[name]
+        return known[name]
     except KeyError:
-        raise KeyError(f"unknown table {name!r}; known: {', '.join(TABLES)}") from None
+        raise KeyError(f"unknown table {name!r}; known: {', '.join(known)}") from None

@@ -9,12 +9,12 @@ import os
 
 import duckdb
 
-from ledgerlens.sources.schemas import TABLES
+from ledgerlens.sources.schemas import SITE_TABLES, TABLES
 
 
 def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLES:
+    for name in TABLES | SITE_TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

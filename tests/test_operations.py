@@ -6,8 +6,19 @@ import functools
 
 import pytest
 
-from ledgerlens.plans import booking, checks, inventory, jobs, receivables, reconciliation
+from ledgerlens.plans import (
+    booking,
+    buying,
+    checks,
+    inventory,
+    jobs,
+    purchasing,
+    receivables,
+    reconciliation,
+    service,
+)
 from ledgerlens.plans.sql import sql_text
+from ledgerlens.sources import extract
 from tests.oracle import assert_same_rows, run_sql
 
 JOBS = {
@@ -33,6 +44,17 @@ JOBS = {
     "revenue_reconciliation": reconciliation.revenue_reconciliation_job,
     "stock_valuation": inventory.stock_valuation_job,
     "load_raw_tables": jobs.load_raw_tables_job,
+    "sql_extract": extract.sql_extract_job,
+    "supplier_price_variance": purchasing.supplier_price_variance_job,
+    "cost_sales_fifo": purchasing.cost_sales_fifo_job,
+    "plan_replenishment": purchasing.plan_replenishment_job,
+    "days_sales_outstanding": receivables.days_sales_outstanding_job,
+    "customer_statements": receivables.customer_statements_job,
+    "site_stock_rollforward": inventory.site_stock_rollforward_job,
+    "build_service_history": service.build_service_history_job,
+    "warranty_cost_by_product": service.warranty_cost_by_product_job,
+    "customer_cohorts": buying.customer_cohorts_job,
+    "products_bought_together": buying.products_bought_together_job,
 }
 
 
