@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import os
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -46,8 +48,9 @@ MLLIB_STEP_SIZE = LEARNING_RATE / 2
 # together (test error 1.8x the rolling-mean baseline with 32 bins at 300k
 # lines, 0.93x with 1024); fine bins approach exact split search.
 MAX_BINS = 1024
-# Months that a backtest predicts.
+# Months that a backtest predicts, and models that it fits at a time.
 BACKTEST_MONTHS = 6
+PARALLEL_FITS = 3
 
 
 def _by_product():
@@ -257,18 +260,23 @@ def backtest_demand_model(features: DataFrame, months: int = BACKTEST_MONTHS) ->
     """Error of the model in each of the latest months when trained on earlier ones only.
 
     One row per month, with the error of the rolling mean for comparison.
-    The rows are written once; every fit reads its part of them.
+    The rows are written once; every fit reads its part of them, and a few
+    fits run side by side, since each is a long chain of short jobs.
     """
     features = stored(features, "demand-features")
     sizes = features.groupBy("month").count().orderBy("month").collect()  # one row a month
-    tested = []
-    for k in range(max(1, len(sizes) - months), len(sizes)):
+
+    def test(k: int) -> DataFrame:
         month = F.lit(sizes[k]["month"])
         model = demand_pipeline().fit(features.filter(F.col("month") < month))
         scored = model.transform(features.filter(F.col("month") == month))
-        tested.append(scored.select("month", F.lit(sum(r["count"] for r in sizes[:k])).cast("bigint").alias("n_train"),
-                                    (F.col("prediction") - F.col(LABEL)).alias("error"),
-                                    (F.col("rolling_mean_3") - F.col(LABEL)).alias("naive_error")))
+        return scored.select("month", F.lit(sum(r["count"] for r in sizes[:k])).cast("bigint").alias("n_train"),
+                             (F.col("prediction") - F.col(LABEL)).alias("error"),
+                             (F.col("rolling_mean_3") - F.col(LABEL)).alias("naive_error"))
+
+    with ThreadPool(PARALLEL_FITS) as pool:
+        tested = pool.map(inheritable_thread_target(features.sparkSession)(test),
+                          range(max(1, len(sizes) - months), len(sizes)))
     if not tested:
         tested = [features.limit(0).select("month", *[F.lit(0).cast(t).alias(c) for c, t in (
             ("n_train", "bigint"), ("error", "double"), ("naive_error", "double"))])]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from ledgerlens.plans.booking import book_sales_orders
 from ledgerlens.session import default_workspace
+from ledgerlens.sources.loader import append_table, read_stored
 from ledgerlens.sources.sinks import append_batch, publish_views, read_batches
 from ledgerlens.sources.tables import Tables
 
@@ -47,3 +49,23 @@ def test_published_tables_are_seen_by_other_sessions(spark, workdir):
     assert publish_views(spark, {"published_numbers": spark.range(4)}, workdir) == {"published_numbers": 4}
     assert spark.newSession().table("published_numbers").count() == 4
     spark.sql("DROP TABLE published_numbers")
+
+
+def test_latest_version_of_a_resent_order_is_stored(spark, workdir):
+    day = lambda n: dt.datetime(2024, 1, n)
+    known = {"customers": spark.createDataFrame([(7,)], "id long"), "employees": spark.createDataFrame([(1,)], "id long")}
+
+    def load(*rows):
+        batch = spark.createDataFrame([(i, dt.date(2024, 1, 1), c, s, day(n)) for i, c, s, n in rows],
+                                      "id long, order_date date, customer_id long, status string, created_at timestamp_ntz")
+        counts = append_table(spark, batch, workdir, "sales_orders", parents=known)
+        stored = {r.id: r.status for r in read_stored(spark, workdir, "sales_orders").collect()}
+        return tuple(counts.values()), stored
+
+    first = [(1, 7, "pending", 1), (1, 7, "confirmed", 3), (2, 7, "pending", 1), (3, 7, "a", 1), (3, 7, "b", 1)]
+    assert load(*first) == ((5, 2, 2, 1), {1: "confirmed", 2: "pending"})
+    assert load(*first) == ((5, 0, 2, 3), {1: "confirmed", 2: "pending"})
+    # A late old version is skipped, a newer one replaces, a newer one of an unknown customer is refused.
+    assert load((1, 7, "late", 2), (2, 7, "delivered", 5), (1, 99, "lost", 9)) == (
+        (3, 1, 1, 1), {1: "confirmed", 2: "delivered"})
+    assert read_stored(spark, workdir, "sales_orders").count() == 2

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from ledgerlens.plans import reports
 from ledgerlens.sources.extract import register_tables, sql_extract
+from ledgerlens.sources.schemas import SITE_TABLES, TABLES
 from tests.oracle import assert_same_rows
 
 GROSS_PROFIT_SQL = """
@@ -21,7 +22,7 @@ GROUP BY 1 ORDER BY 1
 
 def test_registered_views_answer_sql(spark, sf001):
     names = register_tables(spark, sf001)
-    assert "sales_orders" in names and len(names) == 12
+    assert set(names) == set(TABLES | SITE_TABLES)
     assert spark.table("sales_orders").count() == \
         spark.table("sales_orders").select("id").distinct().count()
     got = sql_extract(spark, GROSS_PROFIT_SQL).collect()
