@@ -193,9 +193,19 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield solve(held)
 
 
+def _each_once(docs: DataFrame) -> DataFrame:
+    """Equal rows as one.  Only texts whose doc_id occurs twice are compared."""
+    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 and doc_id is not null")
+    ids = stored(ids.select("doc_id"), "repeated-ids")
+    if ids.isEmpty():
+        return docs
+    again = docs.join(ids, "doc_id", "left_semi").distinct()
+    return docs.join(ids, "doc_id", "left_anti").union(again)
+
+
 def repeated_spans(docs: DataFrame, max_group: int = MAX_GROUP) -> DataFrame:
     """Runs of repeated windows: doc_id, first start and number of starts."""
-    docs = docs.select("doc_id", "text")
+    docs = _each_once(docs.select("doc_id", "text"))
     anchors = stored(repeated_anchors(docs), "repeated-anchors")
     frequent = anchors.filter(F.col("total") > max_group).select("anchor").distinct().toArrow()
     frequent = frequent["anchor"].to_numpy().view(np.uint64)

@@ -46,5 +46,14 @@ def test_equal_to_a_plain_scan(make_docs, max_group):
     assert got == plain_removal(texts)
 
 
+def test_repeated_rows_count_as_one_document(make_docs):
+    texts = repeated_texts()[:60]
+    docs = make_docs(texts)
+    docs = docs.union(docs.filter("doc_id % 3 = 0")).repartition(5)
+    got = [(r.doc_id, (r.n_words, r.n_removed, r.kept)) for r in repeats.remove_repeats(docs).collect()]
+    assert len(got) == 80
+    assert set(got) == set(plain_removal(texts).items())
+
+
 def test_empty_table(make_docs):
     assert repeats.remove_repeats(make_docs(["a"]).filter("false")).count() == 0
