@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
 
@@ -25,6 +27,11 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
 
 
+def row_key() -> Column:
+    """Tells documents apart by id and text, also where these are null."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text"))
+
+
 class Words(NamedTuple):
     """Words of the rows first..last-1 of a column: word k of row r is at
     index bounds[r - first] + k; begin and end are its bytes in data."""
