@@ -101,10 +101,17 @@ def test_churn_model_scores_well_and_reloads(spark, sf001, workdir):
     assert churned.filter("churn_probability > 0.5").count() >= 0.9 * churned.count()
 
 
-def test_forecast_and_importance_share_one_fitted_model(spark, sf001):
-    a = demand.session_run(spark, sf001)
-    b = demand.session_run(spark, sf001)
-    assert a is b
-    importance = demand.demand_feature_importance_job(spark, sf001).collect()
-    assert abs(sum(r.importance for r in importance) - 1.0) < 1e-9
-    assert demand.demand_forecast_job(spark, sf001).count() == a.test.count()
+def test_forecast_covers_the_test_rows_and_keeps_up_with_the_rolling_mean(spark, sf001):
+    split = demand.demand_split_job(spark, sf001).filter("is_test")
+    rows = demand.demand_features_job(spark, sf001).join(split, ["product_id", "month"]).select(
+        "product_id", "month", "rolling_mean_3").collect()
+    usual = {(r.product_id, r.month): r.rolling_mean_3 for r in rows}
+    forecast = demand.demand_forecast_job(spark, sf001).collect()
+    assert len(forecast) == len(usual) and {(r.product_id, r.month) for r in forecast} == set(usual)
+    error = sum(abs(r.prediction - r.total_quantity) for r in forecast)
+    assert error <= 1.25 * sum(abs(usual[r.product_id, r.month] - r.total_quantity) for r in forecast)
+
+
+def test_importances_add_up_to_one(spark, sf001):
+    rows = demand.demand_feature_importance_job(spark, sf001).collect()
+    assert len(rows) == 9 and abs(sum(r.importance for r in rows) - 1.0) < 1e-9
