@@ -43,7 +43,7 @@ LENGTH = 5
 MAX_GRAMS = 1 << 20
 UNKNOWN = "und"
 # Texts worked on at a time.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 # How much of the evidence to believe; neighbouring characters repeat each other.
 TRUST = (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.5, 1.0)
 # Share of a language's own texts that may be rejected.
@@ -266,17 +266,14 @@ def learn(docs: DataFrame) -> tuple[Models, Confidence]:
 
 def identified(docs: DataFrame, models: Models, confidence: Confidence) -> DataFrame:
     """doc_id, lang_pred, score and accepted of every text."""
-    limits = docs.sparkSession.createDataFrame(
-        [(lang, size, limit) for (lang, size), limit in confidence.limits.items()],
-        "lang_pred string, class int, limit double")
+    limit = F.lit(float("inf"))
+    if confidence.limits:
+        pairs = [F.lit(x) for (lang, size), most in confidence.limits.items() for x in (f"{size} {lang}", most)]
+        limit = F.coalesce(F.create_map(*pairs)[F.concat_ws(" ", _length_class(), "lang_pred")], limit)
     known = F.col("lang_pred") != UNKNOWN
-    return (
-        predictions(docs.select("doc_id", "text"), models).withColumn("class", _length_class())
-        .join(F.broadcast(limits), ["lang_pred", "class"], "left")
-        .select("doc_id", "lang_pred",
-                F.when(known, 1 / (1 + F.exp(-confidence.trust * F.col("lead")))).otherwise(0.0).alias("score"),
-                (known & (F.col("entropy") <= F.coalesce("limit", F.lit(float("inf"))))).alias("accepted"))
-    )
+    score = F.when(known, 1 / (1 + F.exp(-confidence.trust * F.col("lead")))).otherwise(0.0)
+    return predictions(docs.select("doc_id", "text"), models).select(
+        "doc_id", "lang_pred", score.alias("score"), (known & (F.col("entropy") <= limit)).alias("accepted"))
 
 
 def language_job(spark, tables_dir: str) -> DataFrame:

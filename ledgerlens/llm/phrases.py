@@ -40,7 +40,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -51,7 +51,7 @@ LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
 UNKNOWN = "und"
-SIEVE_BITS = 27
+SIEVE_BITS = 26
 # First words of the first round occur up to FIRST_REACH * min_count times.
 # While a language has too few phrases, each round reaches WIDEN times further.
 FIRST_REACH, WIDEN = 4, 100
@@ -100,10 +100,18 @@ class Sieve:
         rows = table.groupBy(F.shiftrightunsigned(place, 6).alias("at")).agg(
             F.expr(f"bit_or(shiftleft(1L, int(shiftrightunsigned({column}, {64 - SIEVE_BITS}) & 63)))").alias("bits")
         ).toArrow()
-        self.bits = np.zeros(1 << (SIEVE_BITS - 6), np.uint64)
-        self.bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+        self.__setstate__((rows["at"].to_numpy().astype(np.int32), rows["bits"].to_numpy().view(np.uint64)))
         self.empty = not len(rows)
 
+    def __getstate__(self):
+        """Tasks are sent only the parts that are not zero."""
+        at = np.flatnonzero(self.bits)
+        return at.astype(np.int32), self.bits[at]
+
+    def __setstate__(self, parts):
+        self.bits = np.zeros(1 << (SIEVE_BITS - 6), np.uint64)
+        self.bits[parts[0]] = parts[1]
+
     def has(self, hashes: np.ndarray) -> np.ndarray:
         place = hashes >> np.uint64(64 - SIEVE_BITS)
         return (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
@@ -281,6 +289,10 @@ def _first(phrases: DataFrame, top: int) -> DataFrame:
     return phrases.withColumn("rank", F.row_number().over(order).cast("bigint")).filter(F.col("rank") <= top)
 
 
+def _by_language(values: dict[str, int]) -> Column:
+    return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[F.col("lang")]
+
+
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:
     """The ``top`` phrases of each language: lang, rank, phrase, a, l, r, n and score."""
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
@@ -292,10 +304,8 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
         F.max(F.when(F.col("h") != 0, F.col("count"))).alias("most")).collect()}
     best = None
     while open_ := {lang: s for lang, s in state.items() if s[2] < s[1]}:
-        spans = docs.sparkSession.createDataFrame(
-            [(lang, done, reach) for lang, (_, _, done, reach) in open_.items()], "lang string, done bigint, reach bigint")
-        first = words.filter("h <> 0").join(F.broadcast(spans), "lang").filter("count > done and count <= reach")
-        starts = Sieve(first)
+        done, reach = (_by_language({lang: s[i] for lang, s in open_.items()}) for i in (2, 3))
+        starts = Sieve(words.filter("h <> 0").filter((F.col("count") > done) & (F.col("count") <= reach)))
         if not starts.empty:
             here = texts.filter(F.col("lang").isin(list(open_)))
             pairs = stored(_phrase_counts(here, range(2, 3), min_count, starts=starts), "frequent-pairs")
