@@ -3,15 +3,17 @@ whatever the split into batches, with restarts and repeated rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.load_rules import post_inventory_ledger
 from ledgerlens.plans import models, reports
+from ledgerlens.plans.sql import sql_text
 from ledgerlens.sources.tables import Tables
-from ledgerlens.streaming import incremental, ledger, monthly_profit, stock
-from tests.oracle import assert_same_rows
+from ledgerlens.streaming import incremental, ledger, monthly_profit, stock, unpaid
+from tests.oracle import assert_same_rows, run_sql
 
 
 def _land(df, folder, lo, hi):
@@ -119,3 +121,22 @@ def test_published_versions_are_complete_and_pruned(spark, workdir):
     # Replaying the last batch rewrites its own version only.
     publish_version(spark.range(5), out, 4, written)
     assert read_published(spark, out).count() == 5
+
+
+def test_stream_unpaid_invoices_with_late_payments_and_restart(spark, checked_dir, workdir):
+    tables = {name: spark.read.parquet(os.path.join(checked_dir, f"{name}.parquet")) for name in ("invoices", "payments")}
+    invoices, payments = (os.path.join(workdir, name) for name in tables)
+    chunks = {name: _chunks(spark, os.path.join(checked_dir, f"{name}.parquet")) for name in tables}
+    run = lambda: unpaid.stream_unpaid_invoices(
+        spark, invoices, payments, os.path.join(workdir, "unpaid"), dt.date(2025, 1, 1), files_per_batch=2)
+    _land(tables["payments"], payments, *chunks["payments"][2])  # before their invoices
+    _land(tables["invoices"], invoices, *chunks["invoices"][0])
+    early = run().count()
+    _land(tables["payments"], payments, *chunks["payments"][0])
+    _land(tables["invoices"], invoices, 0, 1 << 60)  # the first ones arrive again
+    assert run().count() > 0 and early > 0
+    _land(tables["payments"], payments, 0, 1 << 60)
+    got = run()
+    cols, want = run_sql(checked_dir, sql_text("stream_unpaid_invoices"))
+    assert got.columns == cols
+    assert_same_rows(got.collect(), want)
