@@ -27,7 +27,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,6 +45,24 @@ QUARANTINE = "_quarantine"
 STATUS = "_load_status"
 REASONS = "_load_reasons"
 COPIES = "_load_copies"
+# A batch of up to so many rows sends its keys (at most 16 MB) to the store's
+# tasks.  With more rows, both sides are shuffled by key.
+SMALL_BATCH = 1_000_000
+
+
+def read_parts(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The files of a raw extract, one frame for each schema among them.
+
+    Parts written at different times may differ in columns and types.  Only
+    their footers are read here.
+    """
+    files = [unquote(f) for f in spark.read.schema("id bigint").parquet(path).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        schemas = pool.map(lambda f: spark.read.parquet(f).schema, files)
+    groups: dict[tuple, list[str]] = {}
+    for file, schema in zip(files, schemas):
+        groups.setdefault(tuple((f.name, f.dataType) for f in schema), []).append(file)
+    return [spark.read.parquet(*group) for group in groups.values()]
 
 
 def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame:
@@ -85,12 +105,19 @@ def classify_batch(batch: DataFrame, stored: DataFrame, table: TableSpec,
     ``_load_reasons`` (an array, empty unless quarantined) and
     ``_load_copies`` (how many input rows the distinct row stands for)."""
     cols = table.columns
+    small = batch.count() <= SMALL_BATCH
+
+    def needed(rows: DataFrame, key: str, column: str | None = None) -> DataFrame:
+        """The stored rows whose key is in the batch."""
+        keys = batch.select(F.col(column or key).alias(key)).distinct()
+        return rows.join(F.broadcast(keys) if small else keys, key, "left_semi")
+
     # Distinct rows, each with the number of input rows it stands for.
     with_copies = batch.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
     distinct = with_copies.select(*cols)
     # Stored ids are unique (loads refuse a second row for an id), so one
     # join on id finds both identical rows and ids stored with other values.
-    prior = stored.select(*[F.col(c).alias(f"_s_{c}") for c in cols])
+    prior = needed(stored, "id").select(*[F.col(c).alias(f"_s_{c}") for c in cols])
     rows = with_copies.join(prior, with_copies["id"] == prior["_s_id"], "left")
     same_values = reduce(lambda a, b: a & b,
                          [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in cols])
@@ -121,7 +148,7 @@ def classify_batch(batch: DataFrame, stored: DataFrame, table: TableSpec,
 
     for key in table.natural_keys:
         taken = (
-            stored.select(key, "id").unionByName(distinct.select(key, "id")).distinct()
+            needed(stored.select(key, "id"), key).select(key, "id").unionByName(distinct.select(key, "id")).distinct()
             .filter(F.col(key).isNotNull())
             .groupBy(key).agg(F.count_distinct("id").alias("_owners"))
             .filter(F.col("_owners") > 1).select(key, F.lit(True).alias(f"_taken_{key}"))
@@ -132,8 +159,8 @@ def classify_batch(batch: DataFrame, stored: DataFrame, table: TableSpec,
     for column, parent in table.foreign_keys.items():
         if parent not in parents:
             continue
-        ids = parents[parent].select(F.col("id").alias(column)).distinct() \
-            .withColumn(f"_has_{column}", F.lit(True))
+        ids = needed(parents[parent].select("id"), "id", column).distinct().select(
+            F.col("id").alias(column), F.lit(True).alias(f"_has_{column}"))
         rows = rows.join(ids, column, "left")
         reasons.append(_reason(F.col(column).isNotNull() & F.col(f"_has_{column}").isNull(),
                                f"{column} has no parent in {parent}"))
@@ -156,31 +183,36 @@ def classify_batch(batch: DataFrame, stored: DataFrame, table: TableSpec,
     )
 
 
-def append_table(spark: SparkSession, batch: DataFrame, store: str, name: str,
+def append_table(spark: SparkSession, batch: DataFrame | list[DataFrame], store: str, name: str,
                  load_ts: str | None = None,
                  parents: dict[str, DataFrame] | None = None) -> dict[str, int]:
     """Append one raw batch to the stored table ``store/<name>.parquet``.
 
-    The batch is conformed to the declared schema, checked against the
+    The batch may come in parts with schemas of their own; what a part lacks
+    takes its default there.  It is conformed to the declared schema, checked against the
     declared rules and the rows already stored, and only good rows are
     appended (bulk, as new files); bad rows go to the quarantine with their
     reasons.  Foreign keys are looked up in ``parents``, or in the store for
     tables not given there.  Returns rows_read, rows_loaded, rows_quarantined, rows_skipped.
     """
     table = spec(name)
-    conformed = conform_table(batch, table, load_ts)
+    parts = batch if isinstance(batch, list) else [batch]
+    conformed = reduce(DataFrame.unionByName, [conform_table(part, table, load_ts) for part in parts])
     stored = read_stored(spark, store, name)
     parents = parents or {}
     parents = {p: parents[p] if p in parents else read_stored(spark, store, p)
                for p in set(table.foreign_keys.values()) if p != name}
-    # The batch is known by its content, so only a replay replaces its bad rows.
-    content = batch.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))).first()
-    label = f"{content[0]}-{content[1] or 0}"
     classified = classify_batch(conformed, stored, table, parents)
     checkpoint_dir(spark, os.path.join(store, "_checkpoints"))
     classified = classified.checkpoint()
+    # The batch is known by its content, so a replay replaces its bad rows.  A
+    # load time filled in here is not part of the content.
+    stamped = all("created_at" in part.columns for part in parts)
+    content = [c for c in table.columns if stamped or c != "created_at"]
     per_status = classified.groupBy(STATUS).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(COPIES).alias("copies")).collect()
+        F.count(F.lit(1)).alias("n"), F.sum(COPIES).alias("copies"),
+        F.sum(F.xxhash64(*content, COPIES).cast("decimal(38,0)")).alias("hash")).collect()
+    label = f"{sum(r['copies'] for r in per_status)}-{sum(r['hash'] for r in per_status)}"
     counts = {r[STATUS]: r["n"] for r in per_status}
     good = classified.filter(F.col(STATUS) == "loaded").select(*table.columns)
     older = stored.join(good.select("id"), "id", "left_semi") if table.keeps_latest else None
@@ -191,10 +223,9 @@ def append_table(spark: SparkSession, batch: DataFrame, store: str, name: str,
         good.write.mode("append").parquet(table_path(store, name))
     (
         classified.filter(F.col(STATUS) == "quarantined")
-        .select(F.to_json(F.struct(*table.columns)).alias("row"),
-                F.col(REASONS).alias("reasons"), F.lit(name).alias("table_name"), F.lit(label).alias("batch"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("table_name", "batch").parquet(os.path.join(store, QUARANTINE))
+        .select(F.to_json(F.struct(*table.columns)).alias("row"), F.col(REASONS).alias("reasons"))
+        # A folder of its own, also if no row is bad any more.
+        .write.mode("overwrite").parquet(os.path.join(store, QUARANTINE, f"table_name={name}", f"batch={quote(label)}"))
     )
     return {
         "rows_read": sum(r["copies"] for r in per_status),
@@ -215,13 +246,16 @@ def load_raw_tables(spark: SparkSession, raw_dir: str, store: str,
     its tables need no reduction to current rows (see ``open_tables``).
     """
     mark_store(spark, store)
-    results = []
-    for name in [t for t in LOAD_ORDER if t in tables]:
-        # Part files may differ in their columns: what one part lacks is NULL there.
-        batch = spark.read.option("mergeSchema", "true").parquet(table_path(raw_dir, name))
-        counts = append_table(spark, batch, store, name, load_ts)
-        results.append((name, counts["rows_read"], counts["rows_loaded"],
-                        counts["rows_quarantined"], counts["rows_skipped"]))
+    load = lambda name: append_table(spark, read_parts(spark, table_path(raw_dir, name)), store, name, load_ts)
+    waiting = [t for t in LOAD_ORDER if t in tables]
+    counts: dict[str, dict[str, int]] = {}
+    while waiting:  # tables without a parent left to load, side by side
+        ready = [t for t in waiting if not (set(spec(t).foreign_keys.values()) - {t}) & set(waiting)]
+        with ThreadPoolExecutor(len(ready)) as pool:
+            counts.update(zip(ready, pool.map(load, ready)))
+        waiting = [t for t in waiting if t not in ready]
+    columns = ("rows_read", "rows_loaded", "rows_quarantined", "rows_skipped")
+    results = [(name, *(counts[name][c] for c in columns)) for name in LOAD_ORDER if name in counts]
     schema = ("table_name string, rows_read bigint, rows_loaded bigint, "
               "rows_quarantined bigint, rows_skipped bigint")
     return spark.createDataFrame(results, schema)

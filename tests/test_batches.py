@@ -7,7 +7,7 @@ import os
 
 from ledgerlens.plans.booking import book_sales_orders
 from ledgerlens.session import default_workspace
-from ledgerlens.sources.loader import append_table, read_stored
+from ledgerlens.sources.loader import append_table, load_raw_tables, read_stored
 from ledgerlens.sources.sinks import append_batch, publish_views, read_batches
 from ledgerlens.sources.tables import Tables
 
@@ -69,3 +69,27 @@ def test_latest_version_of_a_resent_order_is_stored(spark, workdir):
     assert load((1, 7, "late", 2), (2, 7, "delivered", 5), (1, 99, "lost", 9)) == (
         (3, 1, 1, 1), {1: "confirmed", 2: "delivered"})
     assert read_stored(spark, workdir, "sales_orders").count() == 2
+
+
+def test_parts_with_other_types_and_columns_load(spark, workdir):
+    """Made-up extracts of one table, written over the years."""
+    raw, store = os.path.join(workdir, "raw"), os.path.join(workdir, "store")
+    path = os.path.join(raw, "customers.parquet")
+    spark.sql("SELECT 1 AS id, 'Old' AS company_name, 'mining' AS industry, timestamp_ntz'2024-01-01 00:00:00' AS created_at"
+              ).write.parquet(path)
+    spark.sql("SELECT 2L AS id, 'New' AS company_name, 'mining' AS industry, string(NULL) AS country, 12.5D AS credit_limit, "
+              "timestamp_ntz'2024-01-01 00:00:00' AS created_at").write.mode("append").parquet(path)
+    counts = load_raw_tables(spark, raw, store, tables=("customers",)).first()
+    assert tuple(counts)[1:] == (2, 2, 0, 0)
+    rows = {r.id: (r.country, r.credit_limit) for r in read_stored(spark, store, "customers").collect()}
+    assert rows[1][0] == "Turkey" and rows[2][0] is None and float(rows[2][1]) == 12.5
+
+
+def test_rows_leave_quarantine_once_their_parent_is_there(spark, workdir):
+    lines = spark.sql("SELECT 5L AS id, 9L AS order_id, 1L AS product_id, 2 AS quantity, 3.0 AS unit_price")
+    products = spark.sql("SELECT 1L AS id")
+    load = lambda orders: append_table(spark, lines, workdir, "sales_order_items",
+                                       parents={"sales_orders": orders, "products": products})
+    quarantine = lambda: spark.read.schema("row string, table_name string").parquet(os.path.join(workdir, "_quarantine"))
+    assert load(spark.sql("SELECT 8L AS id"))["rows_quarantined"] == 1 and quarantine().count() == 1
+    assert load(spark.sql("SELECT 9L AS id"))["rows_loaded"] == 1 and quarantine().count() == 0
