@@ -55,15 +55,18 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
         length = (block.end - block.begin).astype(float)
         per_text = lambda values: np.bincount(row, values, len(n)) / words
         mean = per_text(length)
+        # Since the word before, or for a text's first word since its begin.
+        since = np.where(np.diff(row, prepend=-1) == 0, np.concatenate([[0], block.end])[:len(row)], block.begin)
         classes = []
         for k in range(_CLASSES.shape[1]):  # counted up to each word's end
             sums = np.concatenate([[0], np.cumsum(_CLASSES[block.data, k])])
-            before = block.begin if k != 4 else np.concatenate([[0], block.end[:-1]])[:len(block.end)]
+            before = block.begin if k != 4 else since
             classes.append(per_text((sums[block.end] - sums[before]).astype(float)))
 
         def repeated(size):
             found = runs(block.hashes, size) if size > 1 else block.hashes
-            where = row[:len(found)]
+            inside = row[:len(found)] == row[size - 1:]  # not into the next text
+            where, found = row[:len(found)][inside], found[inside]
             keys = np.sort((where.astype(np.uint64) << np.uint64(44)) | (found >> np.uint64(20)))
             again = keys[1:][keys[1:] == keys[:-1]] >> np.uint64(44)
             return np.bincount(again.astype(np.int64), minlength=len(n)) / words

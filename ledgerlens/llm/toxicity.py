@@ -43,7 +43,8 @@ _SPAN = max(WIDTHS) - 1
 
 
 class Texts(NamedTuple):
-    """Bucket numbers of words and beginnings; each text ends in _SPAN zeros."""
+    """Bucket numbers of words and beginnings; each text ends in _SPAN zeros, and
+    one without words has another zero in their place."""
 
     words: np.ndarray
     starts: np.ndarray
@@ -60,11 +61,13 @@ def bucketed(texts: pa.Array):
             byte = np.where(block.begin + k < block.end, block.data[at] | 0x20, 0) if len(at) else at
             head = head * np.uint64(257) + byte.astype(np.uint64)
         size = np.diff(block.bounds)
-        place = np.arange(len(head)) + np.repeat(np.arange(len(size)) * _SPAN, size)
-        out = np.zeros((2, len(head) + len(size) * _SPAN), np.int32)
+        room = np.maximum(size, 1) + _SPAN
+        begin = np.cumsum(room) - room
+        place = np.arange(len(head)) + np.repeat(begin - block.bounds[:-1], size)
+        out = np.zeros((2, room.sum()), np.int32)
         for row, values in zip(out, (block.hashes, mix(head))):
             row[place] = 1 + (values % np.uint64(BUCKETS - 1)).astype(np.int32)
-        yield Texts(out[0], out[1], block.bounds[:-1] + np.arange(len(size)) * _SPAN, size)
+        yield Texts(out[0], out[1], begin, np.maximum(size, 1))
 
 
 class Network:
@@ -102,7 +105,7 @@ class Network:
     def pooled(self, texts: Texts, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Strongest response of every filter in every text."""
         response = words[texts.words] + starts[texts.starts]
-        edges = np.stack([texts.begin, texts.begin + np.maximum(texts.size, 1)], axis=1).ravel()
+        edges = np.stack([texts.begin, texts.begin + texts.size], axis=1).ravel()
         n, at, out = len(response) - _SPAN, 0, []
         for width in WIDTHS:
             total = response[:n, at:at + FILTERS].copy()
@@ -203,7 +206,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[Network | float, dict[str,
             rows = []
             for t in bucketed(batch.column(2)):
                 rows += [np.stack([t.words[b:b + n + _SPAN], t.starts[b:b + n + _SPAN]]).tobytes()
-                         for b, n in zip(t.begin, np.maximum(t.size, 1))]
+                         for b, n in zip(t.begin, t.size)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], batch.column(3), pa.array(rows, pa.binary())],
                                              ["doc_id", "toxic", "lang", "ids"])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from ledgerlens.llm import quality_model, toxicity
 
@@ -57,3 +58,20 @@ def test_noisy_texts_score_low(make_docs, spark):
 def test_isotonic_levels():
     got = quality_model.isotonic(np.array([0.1, 0.5, 0.3, 0.9]), np.array([1.0, 1, 3, 1]))
     assert np.allclose(got, [0.1, 0.35, 0.35, 0.9])
+
+
+def test_scores_depend_on_the_text_alone(make_docs, spark):
+    """Neighbours, their order and empty texts change nothing."""
+    rows = [x for t in texts(3, 60) for x in (t, "", t + "\n\n", None, "a b a b a b")]
+    docs = make_docs(rows)
+    model, cuts = toxicity.fit(docs, labelled(spark, "toxic", [(i, int(i % 15 == 0)) for i in range(0, 300, 5)]))
+    alone = {t: quality_model.text_statistics(pa.array([t])).tolist() for t in set(rows)}
+    for seed in (1, 2):
+        order = random.Random(seed).sample(range(len(rows)), len(rows))
+        together = quality_model.text_statistics(pa.array([rows[i] for i in order]))
+        assert all(np.allclose(x, alone[rows[i]]) for i, x in zip(order, together))
+    scores = {}
+    for parts in (1, 7):
+        for r in toxicity.score_toxicity(docs.repartition(parts, "text"), model, cuts).collect():
+            scores.setdefault(rows[r.doc_id] or "", []).append(r.score)
+    assert all(np.ptp(x) < 1e-6 for x in scores.values())
