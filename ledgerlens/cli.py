@@ -19,19 +19,24 @@ from ledgerlens.plans import (
     buying,
     checks,
     churn,
+    collecting,
+    customers,
     demand,
     inventory,
     jobs,
     models,
     purchasing,
     receivables,
+    recommending,
     reconciliation,
     reports,
+    sales,
     service,
+    stockouts,
 )
 from ledgerlens.session import build_session
 from ledgerlens.sources import extract
-from ledgerlens.streaming import ledger, monthly_profit, stock
+from ledgerlens.streaming import ledger, monthly_profit, order_history, stock, unpaid
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -39,8 +44,9 @@ Job = Callable[[SparkSession, str], DataFrame]
 def available_jobs() -> dict[str, Job]:
     """Every job taking (spark, tables_dir), by name."""
     found: dict[str, Job] = {}
-    for module in (booking, buying, checks, churn, demand, inventory, jobs, models, purchasing, receivables,
-                   reconciliation, reports, service, extract, ledger, monthly_profit, stock):
+    for module in (booking, buying, checks, churn, collecting, customers, demand, inventory, jobs, models,
+                   purchasing, receivables, recommending, reconciliation, reports, sales, service, stockouts,
+                   extract, ledger, monthly_profit, order_history, stock, unpaid):
         for attr in dir(module):
             if attr.endswith("_job") and not attr.startswith("_"):
                 found[attr[: -len("_job")]] = getattr(module, attr)

@@ -24,7 +24,7 @@ from ledgerlens.operators.splits import seeded_split
 from ledgerlens.plans.reports import order_totals
 from ledgerlens.session import checkpoint_dir, default_workspace, stored
 from ledgerlens.sources.schemas import MONEY_SUM
-from ledgerlens.sources.sinks import path_exists, replace_table
+from ledgerlens.sources.sinks import latest_version, replace_table, save_version
 from ledgerlens.sources.tables import open_tables
 
 CHURN_MONTHS = 6
@@ -128,8 +128,8 @@ class ChurnRun:
         self.city_codes = category_codes(summary, "city", checkpoint_fallback=chk)
         self.features = churn_features(churn_labels(summary), self.industry_codes,
                                        self.city_codes)
-        split = churn_split(self.features, checkpoint_fallback=chk)
-        self.split = split.checkpoint() if checkpoint_dir(spark, chk) else split.persist()
+        checkpoint_dir(spark, chk)
+        self.split = churn_split(self.features, checkpoint_fallback=chk).checkpoint()
         self._model: PipelineModel | None = None
 
     @property
@@ -152,15 +152,14 @@ class ChurnRun:
             "customer_id", LABEL, F.col("prediction").cast("int").alias("prediction"))
 
 
-def save_churn_model(run: ChurnRun, folder: str) -> None:
-    """Store the fitted pipeline with its industry and city dictionaries."""
-    _save(run.model, run.industry_codes, run.city_codes, folder)
+def save_churn_model(spark: SparkSession, model: PipelineModel, folder: str, **tables: DataFrame) -> str:
+    """Store the fitted pipeline and its tables together, as the latest version in ``folder``."""
+    def write(version: str) -> None:
+        model.write().save(os.path.join(version, "model"))
+        for name, table in tables.items():
+            replace_table(table, os.path.join(version, name))
 
-
-def _save(model: PipelineModel, industry_codes: DataFrame, city_codes: DataFrame, folder: str) -> None:
-    model.write().overwrite().save(os.path.join(folder, "model"))
-    replace_table(industry_codes, os.path.join(folder, "industry_codes"))
-    replace_table(city_codes, os.path.join(folder, "city_codes"))
+    return save_version(spark, folder, write)
 
 
 def train_churn_model(spark: SparkSession, tables_dir: str,
@@ -168,19 +167,23 @@ def train_churn_model(spark: SparkSession, tables_dir: str,
     """Fit on the training rows, save the model, report per-class scores on
     the test rows."""
     run = ChurnRun(spark, tables_dir, workspace)
-    save_churn_model(run, os.path.join(run.workspace, "saved"))
+    save_churn_model(spark, run.model, os.path.join(run.workspace, "saved"),
+                     industry_codes=run.industry_codes, city_codes=run.city_codes)
     return classification_report(run.predictions(), LABEL, "prediction")
 
 
 def score_churn_risk(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
-    """Score every current customer with the model saved in ``folder``.
+    """Score every current customer with the latest model saved in ``folder``.
 
     Values missing from the saved dictionaries get code -1.
     """
     t = open_tables(spark, tables_dir)
-    model = PipelineModel.load(os.path.join(folder, "model"))
-    industry = spark.read.parquet(os.path.join(folder, "industry_codes"))
-    city = spark.read.parquet(os.path.join(folder, "city_codes"))
+    version = latest_version(spark, folder)
+    if version is None:
+        raise FileNotFoundError(f"no model saved in {folder}")
+    model = PipelineModel.load(os.path.join(version, "model"))
+    industry = spark.read.parquet(os.path.join(version, "industry_codes"))
+    city = spark.read.parquet(os.path.join(version, "city_codes"))
     summary = customer_order_summary(t.current("customers"), t.current("sales_orders"),
                                      t.current("sales_order_items"))
     features = churn_features(churn_labels(summary), industry, city)
@@ -224,9 +227,9 @@ def predict_future_churn(customers: DataFrame, orders: DataFrame, items: DataFra
     split = stored(churn_split(churn_features(rows, industry, city)), "churn-rows")
     train = split.filter("not is_test")
     model = churn_pipeline(train.count()).fit(train)
-    _save(model, industry, city, folder)
     held_out = model.transform(split.filter("is_test")).select(LABEL, F.col("prediction").cast("int").alias("prediction"))
-    replace_table(classification_report(held_out, LABEL, "prediction"), os.path.join(folder, "holdout_report"))
+    save_churn_model(customers.sparkSession, model, folder, industry_codes=industry, city_codes=city,
+                     holdout_report=classification_report(held_out, LABEL, "prediction"))
     now = churn_features(future_churn_rows(customers, known, items, last_day), industry, city)
     return model.transform(now).select("customer_id", "days_since_last_order",
                                        vector_to_array("probability")[1].alias("churn_probability"))
@@ -292,7 +295,7 @@ def train_churn_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_churn_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score with the saved model, training and saving one first if absent."""
     folder = os.path.join(default_workspace(spark, tables_dir), "churn", "saved")
-    if not path_exists(spark, os.path.join(folder, "model")):
+    if latest_version(spark, folder) is None:
         train_churn_model(spark, tables_dir).collect()
     return score_churn_risk(spark, tables_dir, folder)
 

@@ -27,7 +27,7 @@ from ledgerlens.operators.encoding import apply_codes, category_codes
 from ledgerlens.operators.metrics import regression_metrics
 from ledgerlens.operators.splits import seeded_split
 from ledgerlens.session import checkpoint_dir, default_workspace, stored
-from ledgerlens.sources.sinks import path_exists, replace_table
+from ledgerlens.sources.sinks import latest_version, replace_table, save_version
 from ledgerlens.sources.tables import open_tables
 
 LAGS = (1, 2, 3)
@@ -147,9 +147,9 @@ def demand_pipeline(seed: int = SEED) -> Pipeline:
 class DemandRun:
     """Features, split and model of one demand training run.
 
-    The split frame is checkpointed (or persisted when no checkpoint folder
-    is configured) before fitting, so every boosting iteration reads the
-    same materialized rows.
+    Monthly demand is stored once for the dictionary and the features.  The
+    split frame is checkpointed before fitting, so every boosting iteration
+    reads the same rows.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, workspace: str | None = None):
@@ -157,13 +157,14 @@ class DemandRun:
         self.spark = spark
         self.workspace = workspace or os.path.join(default_workspace(spark, tables_dir), "demand")
         chk = os.path.join(self.workspace, "checkpoints")
-        self.monthly = demand_monthly(t.current("sales_orders"),
-                                      t.current("sales_order_items"),
-                                      t.current("products"))
+        checkpoint_dir(spark, chk)
+        self.monthly = stored(demand_monthly(t.current("sales_orders"),
+                                             t.current("sales_order_items"),
+                                             t.current("products")), "monthly-demand")
         self.dictionary = category_codes(self.monthly, "category", checkpoint_fallback=chk)
         split = demand_split(demand_features(self.monthly, self.dictionary),
                              checkpoint_fallback=chk)
-        self.split = split.checkpoint() if checkpoint_dir(spark, chk) else split.persist()
+        self.split = split.checkpoint()
         self._model: PipelineModel | None = None
 
     @property
@@ -197,17 +198,24 @@ def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return df.withColumn("rank", rank.cast("int"))
 
 
-def save_demand_model(run: DemandRun, folder: str) -> None:
-    """Store the fitted pipeline, replacing the previous one, with its
-    category dictionary and feature importances beside it."""
-    run.model.write().overwrite().save(os.path.join(folder, "model"))
-    replace_table(run.dictionary, os.path.join(folder, "category_codes"))
-    replace_table(run.importances(), os.path.join(folder, "feature_importance"))
+def save_demand_model(run: DemandRun, folder: str) -> str:
+    """Store the fitted pipeline with its category dictionary and feature
+    importances, together, as the latest version in ``folder``."""
+    def write(version: str) -> None:
+        run.model.write().save(os.path.join(version, "model"))
+        replace_table(run.dictionary, os.path.join(version, "category_codes"))
+        replace_table(run.importances(), os.path.join(version, "feature_importance"))
+
+    return save_version(run.spark, folder, write)
 
 
 def load_demand_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, DataFrame]:
-    return (PipelineModel.load(os.path.join(folder, "model")),
-            spark.read.parquet(os.path.join(folder, "category_codes")))
+    """The latest model saved in ``folder`` and its category dictionary."""
+    version = latest_version(spark, folder)
+    if version is None:
+        raise FileNotFoundError(f"no model saved in {folder}")
+    return (PipelineModel.load(os.path.join(version, "model")),
+            spark.read.parquet(os.path.join(version, "category_codes")))
 
 
 def train_demand_model(spark: SparkSession, tables_dir: str,
@@ -346,7 +354,7 @@ def train_demand_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_next_month_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast with the saved model, training and saving one first if absent."""
     folder = os.path.join(default_workspace(spark, tables_dir), "demand", "saved")
-    if not path_exists(spark, os.path.join(folder, "feature_importance", "_SUCCESS")):
+    if latest_version(spark, folder) is None:
         train_demand_model(spark, tables_dir).collect()
     model, dictionary = load_demand_model(spark, folder)
     return forecast_next_month(_monthly(spark, tables_dir), model, dictionary)

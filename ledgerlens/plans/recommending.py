@@ -19,11 +19,11 @@ from ledgerlens.session import stored
 from ledgerlens.sources.tables import open_tables
 
 PER_CUSTOMER = 5
-FACTORS = 12
+FACTORS = 8
 ROUNDS = 12
 # Weight of a repeated purchase against a product never bought, and how
 # strongly long vectors are held back.
-CONFIDENCE = 10.0
+CONFIDENCE = 1.0
 PENALTY = 0.1
 SEED = 17
 

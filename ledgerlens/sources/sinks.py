@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import time
 import uuid
+from collections.abc import Callable
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 BATCH_COLUMN = "batch"
+COMPLETE = "_COMPLETE"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -31,6 +34,28 @@ def move_path(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def save_version(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder, which then is the latest version in ``folder``.
+
+    For outputs of several parts that belong together, such as a model and its
+    dictionaries.  Readers see the version before until every part is written,
+    so a run that stops half-way changes nothing.
+    """
+    version = os.path.join(folder, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    write(version)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(version, COMPLETE))
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False).close()
+    return version
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest complete version in ``folder``, if there is one."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "*", COMPLETE))
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    names = [status.getPath().getParent().getName() for status in found or []]
+    return os.path.join(folder, max(names)) if names else None
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing what was there, and
     return the written table read back."""

@@ -122,8 +122,10 @@ class Snapshot(Tables):
     def __init__(self, spark: SparkSession, tables_dir: str, folder: str, names: list[str]):
         super().__init__(spark, folder)
         source = open_tables(spark, tables_dir)
-        for name in names:
-            source.current(name).write.mode("overwrite").parquet(table_path(folder, name))
+        # A table's files are listed when it is opened: open all before the first is written.
+        opened = {name: source.current(name) for name in names}
+        for name, rows in opened.items():
+            rows.write.mode("overwrite").parquet(table_path(folder, name))
         self.names = tuple(names)
 
     def current(self, name: str) -> DataFrame:

@@ -10,17 +10,22 @@ those months (partition pruning reads nothing else), and replaced in place.
 Because a month is always rebuilt from the deltas rather than patched, a run
 that stops between the two writes is repaired by rerunning it, and rerunning
 an already merged batch changes nothing.
+
+A batch may come again with corrections.  Where it no longer has sales in a
+month, a row marked ``is_empty`` takes the place of its old ones, so the month
+is rebuilt like any other; readers skip such rows.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import money_sum
 from ledgerlens.plans import models
+from ledgerlens.session import stored
 from ledgerlens.sources.schemas import MONEY_SUM
 from ledgerlens.sources.sinks import path_exists
 
@@ -46,7 +51,14 @@ def merge_batch(spark: SparkSession, folder: str, batch: str, orders: DataFrame,
     """
     deltas_path = os.path.join(folder, "deltas")
     mart_path = os.path.join(folder, "mart")
-    delta = batch_delta(orders, items, customers, products).withColumn("batch", F.lit(batch))
+    delta = batch_delta(orders, items, customers, products).withColumn("is_empty", F.lit(False))
+    if path_exists(spark, deltas_path):
+        before = _read_deltas(spark, deltas_path).filter(F.col("batch") == batch).select("month").distinct()
+        delta = stored(delta, "mart-delta")
+        delta = delta.unionByName(_empty(before.join(delta, "month", "left_anti")), allowMissingColumns=True)
+        # The months are read from the folder that is written next.
+        delta = stored(delta, "mart-delta")
+    delta = delta.withColumn("batch", F.lit(batch))
     (
         delta.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -56,7 +68,7 @@ def merge_batch(spark: SparkSession, folder: str, batch: str, orders: DataFrame,
     deltas = _read_deltas(spark, deltas_path)
     touched = deltas.filter(F.col("batch") == batch).select("month").distinct()
     rebuilt = (
-        deltas.join(touched, "month", "left_semi")
+        deltas.filter(_has_sales()).join(touched, "month", "left_semi")
         .groupBy(*GROUP_KEYS)
         .agg(
             F.sum("total_quantity").cast("bigint").alias("total_quantity"),
@@ -64,8 +76,10 @@ def merge_batch(spark: SparkSession, folder: str, batch: str, orders: DataFrame,
             money_sum("total_cost").alias("total_cost"),
         )
         .withColumn("gross_profit", (F.col("total_revenue") - F.col("total_cost")).cast(MONEY_SUM))
-        .select(*MART_COLUMNS)
+        .select(*MART_COLUMNS, F.lit(False).alias("is_empty"))
     )
+    left = deltas.filter(_has_sales()).select("month").distinct()
+    rebuilt = rebuilt.unionByName(_empty(touched.join(left, "month", "left_anti")), allowMissingColumns=True)
     (
         rebuilt.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -75,15 +89,23 @@ def merge_batch(spark: SparkSession, folder: str, batch: str, orders: DataFrame,
     return read_mart(spark, folder)
 
 
+def _empty(months: DataFrame) -> DataFrame:
+    return months.select("month", F.lit(True).alias("is_empty"))
+
+
+def _has_sales() -> Column:
+    return ~F.coalesce("is_empty", F.lit(False))
+
+
 _MART_SCHEMA = (
     "industry string, category string, product_name string, total_quantity bigint, "
     "total_revenue decimal(38,2), total_cost decimal(38,2), gross_profit decimal(38,2), "
-    "month date"
+    "is_empty boolean, month date"
 )
 _DELTA_SCHEMA = (
     "industry string, category string, product_name string, total_quantity bigint, "
     "total_revenue decimal(38,2), total_cost decimal(38,2), gross_profit decimal(38,2), "
-    "month date, batch string"
+    "is_empty boolean, month date, batch string"
 )
 
 
@@ -100,5 +122,5 @@ def merged_batches(spark: SparkSession, folder: str) -> DataFrame:
 def read_mart(spark: SparkSession, folder: str) -> DataFrame:
     mart_path = os.path.join(folder, "mart")
     if not path_exists(spark, mart_path):
-        return spark.createDataFrame([], _MART_SCHEMA)
-    return spark.read.schema(_MART_SCHEMA).parquet(mart_path).select(*MART_COLUMNS)
+        return spark.createDataFrame([], _MART_SCHEMA).select(*MART_COLUMNS)
+    return spark.read.schema(_MART_SCHEMA).parquet(mart_path).filter(_has_sales()).select(*MART_COLUMNS)

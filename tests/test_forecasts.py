@@ -48,4 +48,4 @@ def test_silent_customers_score_higher_than_recent_ones(spark, sf001, workdir):
         F.avg(F.when(F.col("days_since_last_order") <= 30, F.col("churn_probability"))).alias("recent"),
         F.min("churn_probability").alias("least"), F.max("churn_probability").alias("most")).first()
     assert 0 <= risk.least and risk.most <= 1 and risk.silent > risk.recent
-    assert spark.read.parquet(f"{workdir}/holdout_report").count() == 2
+    assert spark.read.parquet(f"{workdir}/*/holdout_report").count() == 2

@@ -67,7 +67,7 @@ def test_demand_model_beats_baseline_and_reloads(spark, sf001, workdir):
     report = demand.train_demand_model(spark, sf001, workspace=workdir).collect()[0]
     assert report.n_test == math.ceil(0.2 * (report.n_train + report.n_test))
     assert report.mae <= 1.25 * report.baseline_mae
-    importance = spark.read.parquet(f"{workdir}/saved/feature_importance").collect()
+    importance = spark.read.parquet(f"{workdir}/saved/*/feature_importance").collect()
     assert len(importance) == 9
     assert abs(sum(r.importance for r in importance) - 1.0) < 1e-9
     assert sorted(r.rank for r in importance) == list(range(1, 10))
@@ -101,6 +101,24 @@ def test_churn_model_scores_well_and_reloads(spark, sf001, workdir):
     assert churned.filter("churn_probability > 0.5").count() >= 0.9 * churned.count()
 
 
+def test_a_stopped_save_leaves_the_model_before_it(spark, workdir):
+    from ledgerlens.sources.sinks import latest_version, save_version
+
+    assert latest_version(spark, workdir) is None
+    write = lambda n: lambda folder: spark.range(n).write.parquet(f"{folder}/part")
+    first = save_version(spark, workdir, write(3))
+
+    def stops(folder):
+        write(5)(folder)
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        save_version(spark, workdir, stops)
+    assert latest_version(spark, workdir) == first
+    second = save_version(spark, workdir, write(4))
+    assert spark.read.parquet(f"{latest_version(spark, workdir)}/part").count() == 4 and second != first
+
+
 def test_forecast_covers_the_test_rows_and_keeps_up_with_the_rolling_mean(spark, sf001):
     split = demand.demand_split_job(spark, sf001).filter("is_test")
     rows = demand.demand_features_job(spark, sf001).join(split, ["product_id", "month"]).select(

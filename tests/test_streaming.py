@@ -107,6 +107,32 @@ def test_incremental_mart_matches_full_mart_and_reruns(spark, sf001, workdir):
         ["0", "1", "2"]
 
 
+def test_corrected_batches_leave_no_old_rows(spark, sf0001, workdir):
+    t = Tables(spark, sf0001)
+    orders, items = t.current("sales_orders"), t.current("sales_order_items")
+    customers, products = t.current("customers"), t.current("products")
+    early = orders.filter("order_date < '2023-07-01'")
+    late = orders.filter("order_date >= '2023-05-01' and id % 2 = 0")
+
+    def merge(batch, rows):
+        lines = items.join(rows.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+        return incremental.merge_batch(spark, workdir, batch, rows, lines, customers, products)
+
+    merge("a", early)
+    merge("b", late.filter("order_date < '2024-03-01'"))
+    # The second batch comes again without two of its months, one of which no other batch has.
+    corrected = late.filter("order_date < '2024-02-01' and month(order_date) <> 6")
+    for _ in range(2):
+        mart = merge("b", corrected)
+        both = early.union(corrected.withColumn("id", -F.col("id")))
+        lines = items.join(early.select(F.col("id").alias("order_id")), "order_id", "left_semi").unionByName(
+            items.join(corrected.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+            .withColumn("order_id", -F.col("order_id")))
+        want = incremental.batch_delta(both, lines, customers, products)
+        assert_same_rows(mart.collect(), want.select(*mart.columns).collect())
+    assert merge("b", corrected.filter("false")).agg(F.max("month")).first()[0] < dt.date(2023, 7, 1)
+
+
 def test_published_versions_are_complete_and_pruned(spark, workdir):
     from ledgerlens.streaming.publish import latest_version, publish_version, read_published
 
