@@ -14,6 +14,8 @@ Everything is built-in column functions.  Defined results: null texts and roles
 are empty; a conversation's turns follow by number, null numbers first, equal
 numbers by role and text; a null conv_id is one conversation; an empty table
 gives an empty result.  A message whose parent is missing starts a tree's path.
+Messages that answer each other in a circle, and replies to them, have no first
+turn and are on no path.
 """
 
 from __future__ import annotations
@@ -64,17 +66,20 @@ def best_paths(messages: DataFrame) -> DataFrame:
         "node", F.when(F.col("there"), F.col("up")).alias("up"), F.col("there").isNotNull().cast("int").alias("depth"),
         "score")
     steps = [stored(step, "reply-steps")]
-    while not steps[-1].filter("up is not null").isEmpty():
-        now = steps[-1]
+    below, open_before = steps[0].filter("up is not null").count(), None
+    # Every step completes some paths, unless all that are left run in circles.
+    while below and below != open_before:
+        now, open_before = steps[-1], below
         above = now.select(F.col("node").alias("up"), F.col("up").alias("next"),
                            F.col("depth").alias("more"), F.col("score").alias("gained"))
         steps.append(stored(now.join(above, "up", "left").select(
             "node", F.col("next").alias("up"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
             (F.col("score") + F.coalesce("gained", F.lit(0.0))).alias("score")), "reply-steps"))
+        below = steps[-1].filter("up is not null").count()
 
     inner = steps[0].select(F.col("up").alias("node")).filter("node is not null").distinct()
-    leaves = steps[-1].join(inner, "node", "left_anti")
+    leaves = steps[-1].filter("up is null").join(inner, "node", "left_anti")
     best = leaves.groupBy("node.tree").agg(F.min(F.struct(
         (-F.col("score")).alias("s"), F.col("node.message").alias("message"), F.col("node"))).alias("best"))
     path = best.select("best.node")

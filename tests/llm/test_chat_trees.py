@@ -46,3 +46,15 @@ def test_best_branch_is_formatted(spark):
     assert paths == {("7", 1, 0), ("7", 3, 1), ("8", 1, 0), ("8", 2, 1)}
     lines = {r.conv_id: r.formatted for r in format_conversations(table).collect()}
     assert lines[7] == "<|im_start|>user\nm1<|im_end|>\n<|im_start|>user\nm3<|im_end|>\n"
+
+
+def test_circles_end(spark):
+    # Tree 1: 1-2-3-4-5; tree 2: 1 answers itself, 2 and 3 each other, 4 answers 3, 5-6 are sound;
+    # tree 3 is nothing but a circle.
+    parents = {1: [None, 1, 2, 3, 4], 2: [1, 3, 2, 3, None, 5], 3: [3, 1, 2]}
+    rows = [(tree, i, parent, 1.0, "user", "m") for tree, above in parents.items() for i, parent in enumerate(above, 1)]
+    table = spark.createDataFrame(
+        rows, "conv_id bigint, message bigint, parent bigint, score double, role string, text string")
+    paths = {(r.node.tree, r.node.message, r.depth) for r in best_paths(table).collect()}
+    assert paths == {("1", i + 1, i) for i in range(5)} | {("2", 5, 0), ("2", 6, 1)}
+    assert format_conversations(table).count() == 2
