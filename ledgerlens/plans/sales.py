@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import line_value, money_sum, month_start
@@ -22,33 +20,37 @@ YEAR = 12
 def sales_by_all_levels(customers: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Sales by month, industry and category with every subtotal.
 
-    Customers and orders can't be added up from finer rows.  Lines are summed per
-    order and category first; each of the eight levels then counts an order once,
-    adds up a customer's orders, and only then forgets who the customer was.
-    So even the grand total is summed within tasks before it is shuffled.
+    Customers and orders can't be added up from finer rows.  But an order has
+    one month and one customer, and a customer one industry.  So lines are summed
+    per order and category, of which one row stands for the order where categories
+    are left out.  These rows then add up to a customer's figures, with and without
+    months and categories, and only the sums of those, with and without industries,
+    forget who the customer was.
     """
-    lines = (
-        items.join(products.select(F.col("id").alias("product_id"), "category"), "product_id")
-        .groupBy("order_id", "category").agg(F.sum("quantity").alias("quantity"), money_sum(line_value()).alias("revenue"))
-        .join(orders.select(F.col("id").alias("order_id"), "customer_id", month_start("order_date").alias("month")), "order_id")
-        .join(customers.select(F.col("id").alias("customer_id"), "industry"), "customer_id")
+    known = customers.select(F.col("id").alias("customer_id"), "industry")
+    heads = orders.select(F.col("id").alias("order_id"), "customer_id", month_start("order_date").alias("month")).join(
+        known, "customer_id")
+    per_order = (
+        items.join(products.select(F.col("id").alias("product_id"), "category"), "product_id").join(heads, "order_id")
+        .groupBy("order_id", "customer_id", *LEVELS).agg(F.sum("quantity").alias("quantity"), money_sum(line_value()).alias("revenue"))
+        .withColumn("first", (F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1).cast("int"))
     )
-    buyer = ["customer_id", "order_id"]
-    chosen = [names for n in range(len(LEVELS) + 1) for names in combinations(LEVELS, n)]
     # A column left out of a set is null like an unknown industry; the bits of
-    # grouping_id, one for each column from the left, tell them apart.
-    name = F.concat_ws(",", *[
-        F.when(F.col("left_out").bitwiseAND(1 << (len(LEVELS) - 1 - i)) == 0, level) for i, level in enumerate(LEVELS)])
-    per_order = lines.groupingSets([[F.col(c) for c in (*buyer, *names)] for names in chosen], *buyer, *LEVELS).agg(
-        F.grouping_id().alias("left_out"), F.sum("quantity").alias("quantity"), money_sum("revenue").alias("revenue"))
-    keys = ["left_out", *LEVELS]
-    per_customer = per_order.groupBy(*keys, "customer_id").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("quantity"), money_sum("revenue").alias("revenue"))
+    # grouping_id, one for each column from the right, tell them apart.
+    sums = [F.sum("quantity").alias("quantity"), money_sum("revenue").alias("revenue")]
+    buyer = ["customer_id", "industry"]
+    sets = [[*buyer, *names] for names in ([], ["month"], ["category"], ["month", "category"])]
+    no_category, no_month = F.col("left_out").bitwiseAND(1) > 0, F.col("left_out").bitwiseAND(2) > 0
+    per_customer = per_order.groupingSets([[F.col(c) for c in names] for names in sets], *buyer, "month", "category").agg(
+        F.grouping_id().alias("left_out"), F.count(F.lit(1)).alias("rows"), F.sum("first").alias("orders"), *sums
+    ).withColumn("orders", F.when(no_category, F.col("orders")).otherwise(F.col("rows")))
+    keys = ["left_out", "month", "category"]
+    name = F.concat_ws(",", F.when(~no_month, "month"), F.when(F.col("no_industry") == 0, "industry"),
+                       F.when(~no_category, "category"))
     return (
-        per_customer.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"),
-            F.sum("quantity").alias("quantity"), money_sum("revenue").alias("revenue"))
-        .withColumn("level", F.when(F.col("left_out") == (1 << len(LEVELS)) - 1, "total").otherwise(name))
+        per_customer.groupingSets([[F.col(c) for c in names] for names in (keys, [*keys, "industry"])], *keys, "industry").agg(
+            F.grouping("industry").alias("no_industry"), F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"), *sums)
+        .withColumn("level", F.when(name == "", "total").otherwise(name))
         .select("level", *LEVELS, "customers", "orders", "quantity", "revenue")
     )
 

@@ -27,6 +27,12 @@ def test_matches_sql(spark, checked_dir, name):
     assert_same_rows(df.collect(), want)
 
 
+def test_lines_are_not_copied_for_every_level(spark, sf001, capsys):
+    sales.sales_by_all_levels_job(spark, sf001).explain()
+    copies = [line.count("], [") for line in capsys.readouterr().out.splitlines() if "Expand [[" in line]
+    assert copies and max(copies) <= 4
+
+
 def test_effects_add_up_to_the_change(spark, sf001):
     rows = sales.revenue_bridge_job(spark, sf001)
     effects = F.col("volume_effect") + F.col("price_effect") + F.col("range_effect")
