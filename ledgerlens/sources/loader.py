@@ -112,8 +112,9 @@ def classify_batch(batch: DataFrame, stored: DataFrame, table: TableSpec,
         keys = batch.select(F.col(column or key).alias(key)).distinct()
         return rows.join(F.broadcast(keys) if small else keys, key, "left_semi")
 
-    # Distinct rows, each with the number of input rows it stands for.
-    with_copies = batch.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
+    # Distinct rows, each with the number of input rows it stands for.  Whole rows
+    # are shuffled once, by id, which serves all that compares rows of one id.
+    with_copies = batch.repartition("id").groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
     distinct = with_copies.select(*cols)
     # Stored ids are unique (loads refuse a second row for an id), so one
     # join on id finds both identical rows and ids stored with other values.
@@ -138,12 +139,9 @@ def classify_batch(batch: DataFrame, stored: DataFrame, table: TableSpec,
 
     # Ids (or versions of them) held by more than one distinct row of the batch.
     version = F.coalesce("created_at", F.lit("0001-01-01").cast("timestamp_ntz")) if table.keeps_latest else F.lit(0)
-    shared_ids = (
-        distinct.filter(F.col("id").isNotNull()).groupBy("id", version.alias("_version")).count()
-        .filter(F.col("count") > 1).select("id", "_version", F.lit(True).alias("_shared_id"))
-    )
-    rows = rows.withColumn("_version", version).join(shared_ids, ["id", "_version"], "left")
-    reasons.append(_reason(F.col("_shared_id").isNotNull(), "id repeated with other values"))
+    held = F.count(F.lit(1)).over(Window.partitionBy("id", "_version"))
+    rows = rows.withColumn("_version", version).withColumn("_shared_id", F.col("id").isNotNull() & (held > 1))
+    reasons.append(_reason(F.col("_shared_id"), "id repeated with other values"))
     reasons.append(_reason(F.col("_stored_other"), "id stored with other values"))
 
     for key in table.natural_keys:
@@ -159,11 +157,14 @@ def classify_batch(batch: DataFrame, stored: DataFrame, table: TableSpec,
     for column, parent in table.foreign_keys.items():
         if parent not in parents:
             continue
-        ids = needed(parents[parent].select("id"), "id", column).distinct().select(
-            F.col("id").alias(column), F.lit(True).alias(f"_has_{column}"))
-        rows = rows.join(ids, column, "left")
-        reasons.append(_reason(F.col(column).isNotNull() & F.col(f"_has_{column}").isNull(),
-                               f"{column} has no parent in {parent}"))
+        # Keys without a parent are few, if any, so the rows stay where they are.
+        ids = needed(parents[parent].select("id"), "id", column).select(F.col("id").alias(column))
+        missing = (batch.select(column).distinct().filter(F.col(column).isNotNull())
+                   .join(ids, column, "left_anti").checkpoint())
+        few = small or missing.count() <= SMALL_BATCH
+        missing = missing.withColumn(f"_lacks_{column}", F.lit(True))
+        rows = rows.join(F.broadcast(missing) if few else missing, column, "left")
+        reasons.append(_reason(F.col(f"_lacks_{column}").isNotNull(), f"{column} has no parent in {parent}"))
 
     rows = rows.withColumn("_found", F.filter(F.array(*reasons), lambda r: r.isNotNull()))
     found = F.col("_found")
@@ -202,8 +203,8 @@ def append_table(spark: SparkSession, batch: DataFrame | list[DataFrame], store:
     parents = parents or {}
     parents = {p: parents[p] if p in parents else read_stored(spark, store, p)
                for p in set(table.foreign_keys.values()) if p != name}
-    classified = classify_batch(conformed, stored, table, parents)
     checkpoint_dir(spark, os.path.join(store, "_checkpoints"))
+    classified = classify_batch(conformed, stored, table, parents)
     classified = classified.checkpoint()
     # The batch is known by its content, so a replay replaces its bad rows.  A
     # load time filled in here is not part of the content.

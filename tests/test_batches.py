@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from ledgerlens.plans.booking import book_sales_orders
 from ledgerlens.session import default_workspace
-from ledgerlens.sources.loader import append_table, load_raw_tables, read_stored
+from ledgerlens.sources.loader import append_table, classify_batch, load_raw_tables, read_stored
+from ledgerlens.sources.schemas import spec
 from ledgerlens.sources.sinks import append_batch, publish_views, read_batches
 from ledgerlens.sources.tables import Tables
 
@@ -93,3 +96,15 @@ def test_rows_leave_quarantine_once_their_parent_is_there(spark, workdir):
     quarantine = lambda: spark.read.schema("row string, table_name string").parquet(os.path.join(workdir, "_quarantine"))
     assert load(spark.sql("SELECT 8L AS id"))["rows_quarantined"] == 1 and quarantine().count() == 1
     assert load(spark.sql("SELECT 9L AS id"))["rows_loaded"] == 1 and quarantine().count() == 0
+
+
+def test_rows_of_a_batch_are_not_shuffled_by_their_parents(spark, capsys):
+    table = spec("sales_order_items")
+    lines = spark.range(20).selectExpr("id", "id % 4 AS order_id", "1L AS product_id", "1 AS quantity")
+    batch = spark.createDataFrame([], table.schema).unionByName(lines, allowMissingColumns=True).select(*table.columns)
+    parents = {"sales_orders": spark.range(3), "products": spark.range(3)}
+    rows = classify_batch(batch, spark.createDataFrame([], table.schema), table, parents)
+    rows.explain()
+    assert "hashpartitioning(order_id" not in capsys.readouterr().out
+    lost = rows.filter(F.array_contains("_load_reasons", "order_id has no parent in sales_orders"))
+    assert sorted(r.id for r in lost.collect()) == [3, 7, 11, 15, 19]
