@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from ledgerlens.plans import recommending
@@ -62,3 +63,39 @@ def test_few_purchases(spark, rows, want):
     bought = spark.createDataFrame(rows, "customer_id bigint, product_id bigint, times bigint")
     got = recommending.recommend_products(bought).collect()
     assert {(r.customer_id, r.rank, r.product_id) for r in got} == want
+
+
+def test_best_products_equal_all_pairs(spark, monkeypatch):
+    """Also where customers and products fall into several blocks and groups."""
+    monkeypatch.setattr(recommending, "CUSTOMERS_TOGETHER", 40)
+    monkeypatch.setattr(recommending, "PRODUCTS_TOGETHER", 100)
+    monkeypatch.setattr(recommending, "GROUP", 4)
+    draw = np.random.default_rng(3)
+    users, items = draw.normal(size=(90, 3)).astype("f4"), draw.normal(size=(230, 3)).astype("f4")
+    owned = {(u, int(i)) for u in range(0, 90, 2) for i in np.argsort(-items @ users[u])[:u:3]}
+    owned |= {(7, i) for i in range(227)}
+    table = lambda x: spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "id int, features array<float>")
+    found = recommending.best_products(table(users), table(items), spark.createDataFrame(sorted(owned), "user int, item int"), 5)
+    got = {}
+    for r in found.collect():
+        assert (r.user, r.item) not in owned
+        got.setdefault(r.user, []).append((-r.score, r.item))
+    for u in range(90):
+        best = [int(i) for i in np.argsort(-items @ users[u]) if (u, int(i)) not in owned][:5]
+        assert [i for _, i in sorted(got[u])][:5] == best
+
+
+def test_few_groups_of_products_are_looked_at(monkeypatch):
+    """With ten times the products, a customer meets hardly more of them."""
+    draw = np.random.default_rng(4)
+    users = draw.normal(size=(200, 3)).astype("f4")
+    real, met = np.matmul, []
+    monkeypatch.setattr(recommending.np, "matmul", lambda a, b: met.append(a.shape[0] * a.shape[1]) or real(a, b))
+
+    def looked_at(n):
+        met.clear()
+        groups = recommending.ProductGroups(np.arange(n), draw.normal(size=(n, 3)).astype("f4"), users)
+        groups.best(users, np.array([], int), np.array([], int), 5)
+        return sum(met)
+
+    assert looked_at(20_000) < 3 * looked_at(2_000)
