@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.encoding import apply_codes, category_codes
 from ledgerlens.operators.metrics import classification_report, classification_summary
 from ledgerlens.operators.splits import seeded_split
-from ledgerlens.plans.reports import order_totals
+from ledgerlens.plans.reports import lines_per_order
 from ledgerlens.session import checkpoint_dir, default_workspace, stored
 from ledgerlens.sources.schemas import MONEY_SUM
 from ledgerlens.sources.sinks import latest_version, replace_table, save_version
@@ -44,18 +44,16 @@ def customer_order_summary(customers: DataFrame, orders: DataFrame, items: DataF
 
     Orders without lines count as orders; revenue is NULL without lines.
     """
-    per_customer_orders = orders.groupBy("customer_id").agg(
+    lines = lines_per_order(items)
+    per_customer = orders.join(lines, orders["id"] == lines["order_id"], "left").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-    )
-    per_customer_revenue = order_totals(orders, items).groupBy("customer_id").agg(
-        F.sum("revenue").cast(MONEY_SUM).alias("total_revenue")
+        F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"),
     )
     return (
         customers.select(F.col("id").alias("customer_id"), "industry", "city", "credit_limit")
-        .join(per_customer_orders, "customer_id", "left")
-        .join(per_customer_revenue, "customer_id", "left")
+        .join(per_customer, "customer_id", "left")
         .select(
             "customer_id", "industry", "city", "credit_limit",
             F.coalesce(F.col("total_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
@@ -115,20 +113,24 @@ def churn_pipeline(n_train: int) -> Pipeline:
 
 
 class ChurnRun:
-    """Labels, features, split and model of one churn training run."""
+    """Labels, features, split and model of one churn training run.
+
+    The customer summaries are stored once for the dictionaries, the newest
+    order date and the features, unless the caller has them already.
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, workspace: str | None = None):
-        t = open_tables(spark, tables_dir)
+    def __init__(self, spark: SparkSession, tables_dir: str, workspace: str | None = None,
+                 summary: DataFrame | None = None):
         self.spark = spark
         self.workspace = workspace or os.path.join(default_workspace(spark, tables_dir), "churn")
         chk = os.path.join(self.workspace, "checkpoints")
-        summary = customer_order_summary(t.current("customers"), t.current("sales_orders"),
-                                         t.current("sales_order_items"))
+        checkpoint_dir(spark, chk)
+        if summary is None:
+            summary = stored(_summary(spark, tables_dir), "customer-summaries")
         self.industry_codes = category_codes(summary, "industry", checkpoint_fallback=chk)
         self.city_codes = category_codes(summary, "city", checkpoint_fallback=chk)
         self.features = churn_features(churn_labels(summary), self.industry_codes,
                                        self.city_codes)
-        checkpoint_dir(spark, chk)
         self.split = churn_split(self.features, checkpoint_fallback=chk).checkpoint()
         self._model: PipelineModel | None = None
 
@@ -163,29 +165,30 @@ def save_churn_model(spark: SparkSession, model: PipelineModel, folder: str, **t
 
 
 def train_churn_model(spark: SparkSession, tables_dir: str,
-                      workspace: str | None = None) -> DataFrame:
+                      workspace: str | None = None, summary: DataFrame | None = None) -> DataFrame:
     """Fit on the training rows, save the model, report per-class scores on
     the test rows."""
-    run = ChurnRun(spark, tables_dir, workspace)
+    run = ChurnRun(spark, tables_dir, workspace, summary)
     save_churn_model(spark, run.model, os.path.join(run.workspace, "saved"),
                      industry_codes=run.industry_codes, city_codes=run.city_codes)
     return classification_report(run.predictions(), LABEL, "prediction")
 
 
-def score_churn_risk(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+def score_churn_risk(spark: SparkSession, tables_dir: str, folder: str,
+                     summary: DataFrame | None = None) -> DataFrame:
     """Score every current customer with the latest model saved in ``folder``.
 
-    Values missing from the saved dictionaries get code -1.
+    Values missing from the saved dictionaries get code -1.  ``summary`` holds
+    the customer summaries, if the caller has them already.
     """
-    t = open_tables(spark, tables_dir)
     version = latest_version(spark, folder)
     if version is None:
         raise FileNotFoundError(f"no model saved in {folder}")
     model = PipelineModel.load(os.path.join(version, "model"))
     industry = spark.read.parquet(os.path.join(version, "industry_codes"))
     city = spark.read.parquet(os.path.join(version, "city_codes"))
-    summary = customer_order_summary(t.current("customers"), t.current("sales_orders"),
-                                     t.current("sales_order_items"))
+    if summary is None:
+        summary = _summary(spark, tables_dir)
     features = churn_features(churn_labels(summary), industry, city)
     scored = model.transform(features)
     return scored.select(
@@ -294,10 +297,13 @@ def train_churn_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_churn_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score with the saved model, training and saving one first if absent."""
-    folder = os.path.join(default_workspace(spark, tables_dir), "churn", "saved")
+    workspace = os.path.join(default_workspace(spark, tables_dir), "churn")
+    folder = os.path.join(workspace, "saved")
+    checkpoint_dir(spark, os.path.join(workspace, "checkpoints"))
+    summary = stored(_summary(spark, tables_dir), "customer-summaries")
     if latest_version(spark, folder) is None:
-        train_churn_model(spark, tables_dir).collect()
-    return score_churn_risk(spark, tables_dir, folder)
+        train_churn_model(spark, tables_dir, workspace, summary).collect()
+    return score_churn_risk(spark, tables_dir, folder, summary)
 
 
 def predict_future_churn_job(spark: SparkSession, tables_dir: str) -> DataFrame:

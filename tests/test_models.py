@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import churn, demand
 from ledgerlens.plans.sql import sql_text
+from ledgerlens.session import WORKSPACE_CONF
 from tests.oracle import assert_same_rows, run_sql
 
 FEATURE_JOBS = {
@@ -101,6 +102,24 @@ def test_churn_model_scores_well_and_reloads(spark, sf001, workdir):
     assert churned.filter("churn_probability > 0.5").count() >= 0.9 * churned.count()
 
 
+def test_churn_scores_compute_the_customer_summaries_once(spark, sf0001, workdir, monkeypatch):
+    seen, summarise = spark.sparkContext.accumulator(0), churn.customer_order_summary
+
+    def counted(orders):
+        seen.add(1)
+        return orders
+
+    counting = F.udf(counted, "bigint").asNondeterministic()
+    monkeypatch.setattr(churn, "customer_order_summary", lambda *tables: summarise(*tables).withColumn(
+        "total_orders", counting("total_orders")))
+    spark.conf.set(WORKSPACE_CONF, workdir)
+    try:
+        n = churn.score_churn_risk_job(spark, sf0001).count()
+    finally:
+        spark.conf.unset(WORKSPACE_CONF)
+    assert seen.value == n > 0
+
+
 def test_a_stopped_save_leaves_the_model_before_it(spark, workdir):
     from ledgerlens.sources.sinks import latest_version, save_version
 
