@@ -91,8 +91,9 @@ def customer_segments(activity: DataFrame, segments: int = SEGMENTS) -> DataFram
 
     k-means on the logarithms of the three measures, each scaled to a standard
     deviation of one.  Of several starts the tightest grouping counts.  Segment 1
-    has the highest mean revenue.
+    has the highest mean revenue.  ``activity`` is computed once and stored.
     """
+    activity = stored(activity, "customer-activity")
     measures = ["days_since_last_order", "orders", "revenue"]
     log = {m: F.log1p(F.greatest(F.col(m).cast("double"), F.lit(0.0))) for m in measures}
     logs = activity.select("*", *[x.alias(f"log_{m}") for m, x in log.items()])
@@ -103,7 +104,7 @@ def customer_segments(activity: DataFrame, segments: int = SEGMENTS) -> DataFram
     scaled = logs.select("*", *[
         ((F.col(f"log_{m}") - spread[f"mean_{m}"]) / (spread[f"sd_{m}"] or 1.0)).alias(f"z_{m}") for m in measures])
     rows = VectorAssembler(inputCols=[f"z_{m}" for m in measures], outputCol="features").transform(scaled)
-    rows = stored(rows.select(*activity.columns, "features"), "customer-activity")
+    rows = rows.select(*activity.columns, "features")
     fits = [KMeans(k=segments, seed=seed, maxIter=100, tol=1e-6).fit(rows) for seed in range(STARTS)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     grouped = best.transform(rows)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import customers
 
@@ -86,3 +87,18 @@ def test_equal_customers_have_no_spread(spark):
     same = same.selectExpr("*", "cast(5 as decimal(38,2)) as revenue")
     assert {r.segment for r in customers.customer_segments(same).collect()} == {1}
     assert customers.customer_segments(same.filter("false")).count() == 0
+
+
+def test_segments_compute_the_activity_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(orders):
+        seen.add(1)
+        return orders
+
+    activity = spark.range(40).selectExpr(
+        "id as customer_id", "int(id % 7) as days_since_last_order", "id % 5 as orders",
+        "cast(id * id as decimal(38,2)) as revenue")
+    activity = activity.withColumn("orders", F.udf(counted, "bigint").asNondeterministic()("orders"))
+    assert customers.customer_segments(activity).count() == 40
+    assert seen.value == 40
