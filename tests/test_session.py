@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from ledgerlens.session import stored
+from ledgerlens.session import BATCH_BYTES_CONF, stored
 
 
 def test_stored_frames_leave_no_shuffle_files(spark):
@@ -20,3 +21,15 @@ def test_stored_frames_leave_no_shuffle_files(spark):
     kept = stored(rows, "counts")
     assert not shuffled() - before
     assert kept.count() == 7
+
+
+def test_stored_steps_pass_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n", "size"])
+
+    texts = spark.range(0, 3000, 1, 1).selectExpr("repeat('abcdefgh', 1000) as text")
+    rows = stored(texts.mapInArrow(sizes, "n bigint, size bigint"), "batch-sizes").collect()
+    assert sum(r.n for r in rows) == 3000
+    assert max(r["size"] for r in rows) < 5 << 20
+    assert spark.conf.get(BATCH_BYTES_CONF, None) is None
