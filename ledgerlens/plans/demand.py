@@ -323,8 +323,10 @@ def category_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def demand_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly demand is stored once for the dictionary and the features."""
     chk = os.path.join(default_workspace(spark, tables_dir), "checkpoints")
-    monthly = _monthly(spark, tables_dir)
+    checkpoint_dir(spark, chk)
+    monthly = stored(_monthly(spark, tables_dir), "monthly-demand")
     return demand_features(monthly, category_codes(monthly, "category", checkpoint_fallback=chk))
 
 

@@ -27,6 +27,22 @@ def test_backtest_of_one_month_has_nothing_to_train_on(spark, sf0001):
     assert demand.backtest_demand_model(features.filter(F.col("month") == first)).count() == 0
 
 
+def test_features_compute_monthly_demand_once(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(category):
+        seen.add(1)
+        return category
+
+    monthly = spark.range(40).selectExpr(
+        "add_months(date'2024-01-01', int(id div 4)) as month", "id % 4 as product_id", "'p' as product_name",
+        "string(id % 2) as category", "id as total_quantity")
+    monthly = monthly.withColumn("category", F.udf(counted, "string").asNondeterministic()("category"))
+    monkeypatch.setattr(demand, "_monthly", lambda *_: monthly)
+    assert len(demand.demand_features_job(spark, "tables").collect()) == 28
+    assert seen.value == 40
+
+
 def test_future_churn_ignores_later_orders_in_training_rows(spark, sf0001):
     t = Tables(spark, sf0001)
     customers, orders, items = (t.current(n) for n in ("customers", "sales_orders", "sales_order_items"))
