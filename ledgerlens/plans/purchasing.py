cost_sales_fifo: join lines with their orders once

Symptom: cost_sales_fifo shuffled about 17 times as much as it read. 50 MB of tables wrote 854 MB of shuffle data and read 979 MB.
Evidence: The plan read and de-duplicated the sales and purchase lines again for each use (daily sums, units available, both ends of a line, the final result), sorted two rows per line to find its cost, and joined all lines by product and by line id.
Fix: Lines with their order's day are stored once and read from there. Each line goes through the queue as one row, or one per 10,000 units it reaches into, and takes its columns along, so the joins by product and by line id are gone. Nothing is broadcast on a hint. Orders without a date, which the tables never hold, no longer shift the queue.
Effect: at 1 GB of input CPU 1372 -> 1031 s, shuffle 8.44 -> 4.72 GB, spill 0.00 -> 0.01 GB, read 0.63 -> 0.94 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 705 -> 872 MB; at 6 GB of input CPU 6296 -> 4281 s, shuffle 54.25 -> 30.34 GB, spill 0.49 -> 0.00 GB, read 3.80 -> 6.02 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 1275 -> 638 MB; with hot keys, at 1 GB of input CPU 1516 -> 988 s, shuffle 7.80 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.94 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 671 -> 872 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import line_value, money_sum
 from ledgerlens.operators.running import running_sums
 from ledgerlens.plans.demand import LABEL, demand_monthly
+from ledgerlens.session import stored
 from ledgerlens.sources.schemas import MONEY_SUM
 from ledgerlens.sources.tables import open_tables
 
@@ -52,13 +53,23 @@ def supplier_price_variance(orders: DataFrame, items: DataFrame, products: DataF
     )
 
 
-def _queued(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Lines with an order, a product and a positive quantity, with the order's day."""
-    return (
-        items.filter("product_id is not null and quantity > 0")
-        .join(orders.select(F.col("id").alias("order_id"), "order_date"), "order_id")
-        .withColumn("units", F.col("quantity").cast("bigint"))
+def _queued(orders: DataFrame, items: DataFrame, name: str) -> DataFrame:
+    """Lines with a dated order, a product and a positive quantity, with the order's day.
+
+    They are stored, because running sums read them twice.
+    """
+    dated = orders.filter("order_date is not null").select(F.col("id").alias("order_id"), "order_date")
+    lines = (
+        items.filter("product_id is not null and quantity > 0").join(dated, "order_id")
+        .select("id", "product_id", "order_date", "quantity", "unit_price")
     )
+    return stored(lines, name)
+
+
+def _in_blocks(lines: DataFrame) -> DataFrame:
+    """Each line once for every block of units that it reaches into."""
+    return lines.withColumn("block", F.explode(F.expr(
+        f"sequence((last - quantity) div {UNITS_PER_BLOCK}, (last - 1) div {UNITS_PER_BLOCK})")))
 
 
 def cost_sales_fifo(sales_orders: DataFrame, sales_items: DataFrame,
@@ -68,53 +79,52 @@ def cost_sales_fifo(sales_orders: DataFrame, sales_items: DataFrame,
     Purchased and sold units of a product queue by order date, then line id;
     the n-th sold unit costs what the n-th purchased unit did.  A line's cost
     is therefore what the product's first units cost up to the line's last
-    unit, less the same up to the unit before its first.  Both are read off
-    the purchase that covers the position, within blocks of units: one pass
-    over purchases and sales, without pairing them.
+    unit, less the same up to the last unit of the line before.  Both are read
+    off the purchase that covers the position, within blocks of units: one pass
+    over purchases and sales, without pairing them.  Units beyond the last
+    purchase have no cost.
     """
-    bought = _queued(purchase_orders, purchase_items.filter("unit_price is not null"))
-    bought = bought.withColumn("paid", (F.col("units") * F.col("unit_price")).cast(MONEY_SUM))
-    bought = running_sums(bought, "product_id", "order_date", ["id"], {"last": "units", "spent": "paid"})
-    available = bought.groupBy("product_id").agg(F.sum("units").alias("available"))
-
-    sold = running_sums(_queued(sales_orders, sales_items), "product_id", "order_date", ["id"],
-                        {"last": "units"})
-    most = F.coalesce("available", F.lit(0).cast("bigint"))
-    sold = sold.join(available, "product_id", "left").select(
-        F.col("id").alias("line_id"), "product_id", "quantity",
-        F.least(F.col("last") - F.col("units"), most).alias("first"),
-        F.least("last", most).alias("last"),
-        line_value().cast(MONEY_SUM).alias("revenue"),
-    )
+    bought = _queued(purchase_orders, purchase_items.filter("unit_price is not null"), "purchased-lines")
+    bought = bought.withColumn("paid", (F.col("quantity") * F.col("unit_price")).cast(MONEY_SUM))
+    bought = running_sums(bought, "product_id", "order_date", ["id"], {"last": "quantity", "spent": "paid"})
+    sold = running_sums(_queued(sales_orders, sales_items, "sold-lines"), "product_id", "order_date", ["id"],
+                        {"last": "quantity"})
 
-    before = F.col("last") - F.col("units")
-    pieces = bought.withColumn("block", F.explode(F.expr(
-        f"sequence((last - units) div {UNITS_PER_BLOCK}, (last - 1) div {UNITS_PER_BLOCK})")))
+    before = F.col("last") - F.col("quantity")
     start = F.greatest(before, F.col("block") * UNITS_PER_BLOCK)
-    pieces = pieces.select(
+    end = F.least("last", (F.col("block") + 1) * UNITS_PER_BLOCK)
+    pieces = _in_blocks(bought).select(
         "product_id", "block", start.alias("position"),
-        F.struct(start.alias("start"), "unit_price",
+        F.struct(start.alias("start"), end.alias("end"), "unit_price",
                  (F.col("spent") - F.col("paid") + (start - before) * F.col("unit_price"))
                  .cast(MONEY_SUM).alias("spent")).alias("piece"))
-    ends = sold.filter("last > first").select("line_id", "product_id", F.explode(F.array(
-        F.struct(F.col("first").alias("position"), F.lit(-1).alias("sign")),
-        F.struct(F.col("last").alias("position"), F.lit(1).alias("sign")))).alias("end"))
-    ends = ends.select("line_id", "product_id", "end.*").filter("position > 0").withColumn(
-        "block", F.expr(f"(position - 1) div {UNITS_PER_BLOCK}"))
-    covering = (Window.partitionBy("product_id", "block").orderBy("position", F.col("piece").isNull())
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    costs = (
-        pieces.unionByName(ends, allowMissingColumns=True)
-        .withColumn("at", F.last("piece", ignorenulls=True).over(covering))
-        .filter("line_id is not null")
-        .groupBy("line_id")
-        .agg(money_sum(F.col("sign") * (F.col("at.spent") + (F.col("position") - F.col("at.start"))
-                                        * F.col("at.unit_price")).cast(MONEY_SUM)).alias("cost"))
+    parts = _in_blocks(sold).select(
+        "product_id", "block", end.alias("position"), F.col("id").alias("line_id"), "quantity", "unit_price")
+
+    # Units with a cost, and their cost, from the start of the block to the end of each part.
+    block = Window.partitionBy("product_id", "block")
+    so_far = (block.orderBy("position", F.col("piece").isNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # A block without purchases lies beyond the last one.
+    until = F.when(F.isnotnull("at"), F.least("position", "at.end"))
+    parts = (
+        pieces.unionByName(parts, allowMissingColumns=True)
+        .withColumns({"at": F.last("piece", ignorenulls=True).over(so_far),
+                      "opening": F.first("piece.spent", ignorenulls=True).over(so_far)})
+        .filter("piece is null")
+        .withColumns({"units": until - F.col("block") * UNITS_PER_BLOCK,
+                      "cost": (F.col("at.spent") - F.col("opening")
+                               + (until - F.col("at.start")) * F.col("at.unit_price")).cast(MONEY_SUM)})
+    )
+    own = lambda c: F.col(c) - F.coalesce(F.lag(c).over(block.orderBy("position")), F.lit(0))
+    return (
+        parts.withColumns({"units": own("units"), "cost": own("cost")})
+        .groupBy("line_id", "product_id", "quantity", "unit_price")
+        .agg(F.coalesce(F.sum("units"), F.lit(0)).alias("costed_quantity"),
+             F.coalesce(money_sum("cost"), F.lit(0).cast(MONEY_SUM)).alias("cost"))
+        .select("line_id", "product_id", "quantity", "costed_quantity", "cost",
+                line_value().cast(MONEY_SUM).alias("revenue"))
     )
-    return sold.join(costs, "line_id", "left").select(
-        "line_id", "product_id", "quantity",
-        (F.col("last") - F.col("first")).alias("costed_quantity"),
-        F.coalesce("cost", F.lit(0).cast(MONEY_SUM)).alias("cost"), "revenue")
 
 
 def plan_replenishment(products: DataFrame, movements: DataFrame, monthly: DataFrame,
