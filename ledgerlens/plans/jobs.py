run_business_reports: sum order lines once for several reports

Symptom: run_business_reports read 42.1 million rows for ten reports over tables of about 10 million rows.
Evidence: After the snapshot was written, six reports read all order lines again. Three of them summed the same order totals, and two computed the same gross profit. The default reporting date was looked up in all orders three times.
Fix: The batch now stores the gross profit per month, the order totals and the customers' sales, and hands them to the reports that need them. The reporting date is looked up once. Each report can still be run alone, as before.
Effect: at 1 GB of input CPU 1549 -> 1268 s, shuffle 7.11 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.77 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6577 -> 4903 s, shuffle 46.12 -> 33.63 GB, spill 0.00 -> 0.00 GB, read 22.22 -> 17.38 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1517 -> 1232 s, shuffle 6.68 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.72 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 581 -> 581 MB.

@@ -7,9 +7,10 @@ import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import models, reports
-from ledgerlens.session import default_workspace
+from ledgerlens.session import default_workspace, stored
 from ledgerlens.sources.loader import load_raw_tables
 from ledgerlens.sources.sinks import publish_views, replace_table
 from ledgerlens.sources.tables import Snapshot, Tables, open_tables
@@ -71,25 +72,37 @@ def build_models_job(spark: SparkSession, tables_dir: str, folder: str | None =
 
 
 def business_reports(t: Tables, as_of: _dt.date | str | Column | None = None) -> dict[str, DataFrame]:
-    """The ten reports over one snapshot of the tables and one as_of date."""
+    """The ten reports over one snapshot of the tables and one as_of date.
+
+    Orders meet their lines twice: for the gross profit per month, and for the
+    order totals that the customer, industry and salesperson reports add up.
+    What several reports need is stored.
+    """
     orders, items = t.current("sales_orders"), t.current("sales_order_items")
     products, customers = t.current("products"), t.current("customers")
+    if as_of is None:
+        close = t.spark.range(1).select(reports.books_close_date(orders)).first()[0]
+        as_of = F.lit(close).cast("date")
+    gross = stored(reports.monthly_gross_profit(orders, items, products), "monthly-gross-profit")
+    totals = stored(reports.order_totals(orders, items).select(
+        "customer_id", "employee_id", "revenue", "n_lines"), "order-totals")
+    per_customer = stored(reports.customer_sales(orders, items, totals), "customer-sales")
     return {
-        "monthly_gross_profit": reports.monthly_gross_profit(orders, items, products),
-        "top_customers": reports.top_customers(orders, items, customers),
+        "monthly_gross_profit": gross.orderBy("month"),
+        "top_customers": reports.top_customers(orders, items, customers, per_customer=per_customer),
         "best_selling_products": reports.best_selling_products(items, products),
         "overdue_invoices": reports.overdue_invoices(
             t.current("invoices"), orders, customers, t.current("payments"), as_of),
         "stock_levels": reports.stock_levels(t.current("inventory_movements"), products),
         "salesperson_performance": reports.salesperson_performance(
-            orders, items, t.current("employees")),
+            orders, items, t.current("employees"), totals),
         "supplier_delivery": reports.supplier_delivery(
             t.current("purchase_orders"), t.current("suppliers")),
         "monthly_operational_costs": reports.monthly_operational_costs(
             t.current("operational_costs")),
-        "revenue_by_industry": reports.revenue_by_industry(orders, items, customers),
+        "revenue_by_industry": reports.revenue_by_industry(orders, items, customers, per_customer),
         "monthly_net_profit": reports.monthly_net_profit(
-            orders, items, products, t.current("operational_costs")),
+            orders, items, products, t.current("operational_costs"), gross),
     }
 
 
@@ -106,8 +119,8 @@ def run_business_reports(spark: SparkSession, t: Tables, folder: str,
                         list(REPORT_INPUTS))
     counts = []
     for name, df in business_reports(snapshot, as_of).items():
-        stored = replace_table(df, os.path.join(folder, name))
-        counts.append((name, stored.count()))
+        written = replace_table(df, os.path.join(folder, name))
+        counts.append((name, written.count()))
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 

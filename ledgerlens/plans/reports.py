@@ -106,9 +106,13 @@ def monthly_gross_profit(orders: DataFrame, items: DataFrame, products: DataFram
     )
 
 
-def customer_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Per customer id: orders with lines, revenue and line count."""
-    return order_totals(orders, items).groupBy("customer_id").agg(
+def customer_sales(orders: DataFrame, items: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Per customer id: orders with lines, revenue and line count.
+
+    ``totals`` are the order totals, if they are already known.
+    """
+    totals = order_totals(orders, items) if totals is None else totals
+    return totals.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_orders"),
         money_sum("revenue").alias("revenue"),
         F.sum("n_lines").alias("n_lines"),
@@ -116,15 +120,17 @@ def customer_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def top_customers(orders: DataFrame, items: DataFrame, customers: DataFrame,
-                  n: int = TOP_CUSTOMERS_LIMIT) -> DataFrame:
+                  n: int = TOP_CUSTOMERS_LIMIT, per_customer: DataFrame | None = None) -> DataFrame:
     """The n (company name, industry) pairs with the most revenue.
 
     Namesakes in one industry merge.  An order belongs to one customer, so
     the distinct orders of a group are the sum of its customers' orders.
     The top-n is planned as a bounded per-task sort (TakeOrderedAndProject).
+    ``per_customer`` are the customers' sales, if they are already known.
     """
+    per_customer = customer_sales(orders, items) if per_customer is None else per_customer
     return (
-        customer_sales(orders, items)
+        per_customer
         .join(customers.select(F.col("id").alias("customer_id"), "company_name", "industry"),
               "customer_id", "inner")
         .groupBy("company_name", "industry")
@@ -215,10 +221,14 @@ def stock_levels_from_totals(per_product: DataFrame, products: DataFrame) -> Dat
     )
 
 
-def salesperson_performance(orders: DataFrame, items: DataFrame,
-                            employees: DataFrame) -> DataFrame:
-    """Per salesperson name: distinct orders, revenue and mean line value."""
-    per_employee = order_totals(orders, items).groupBy("employee_id").agg(
+def salesperson_performance(orders: DataFrame, items: DataFrame, employees: DataFrame,
+                            totals: DataFrame | None = None) -> DataFrame:
+    """Per salesperson name: distinct orders, revenue and mean line value.
+
+    ``totals`` are the order totals, if they are already known.
+    """
+    totals = order_totals(orders, items) if totals is None else totals
+    per_employee = totals.groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("n_orders"),
         money_sum("revenue").alias("revenue"),
         F.sum("n_lines").alias("n_lines"),
@@ -289,10 +299,15 @@ def monthly_operational_costs(costs: DataFrame) -> DataFrame:
     return monthly_costs_by_category(costs).orderBy("month", F.asc_nulls_first("category"))
 
 
-def revenue_by_industry(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per industry: buying customers, revenue and mean line value."""
+def revenue_by_industry(orders: DataFrame, items: DataFrame, customers: DataFrame,
+                        per_customer: DataFrame | None = None) -> DataFrame:
+    """Per industry: buying customers, revenue and mean line value.
+
+    ``per_customer`` are the customers' sales, if they are already known.
+    """
+    per_customer = customer_sales(orders, items) if per_customer is None else per_customer
     return (
-        customer_sales(orders, items)
+        per_customer
         .join(customers.select(F.col("id").alias("customer_id"), "industry"),
               "customer_id", "inner")
         .groupBy("industry")
@@ -312,14 +327,17 @@ def revenue_by_industry(orders: DataFrame, items: DataFrame, customers: DataFram
 
 
 def monthly_net_profit(orders: DataFrame, items: DataFrame, products: DataFrame,
-                       costs: DataFrame) -> DataFrame:
-    """Gross profit minus operating costs, for months that have both."""
-    gross = monthly_gross_profit(orders, items, products).select("month", "gross_profit")
+                       costs: DataFrame, gross: DataFrame | None = None) -> DataFrame:
+    """Gross profit minus operating costs, for months that have both.
+
+    ``gross`` is the gross profit report, if it is already known.
+    """
+    gross = monthly_gross_profit(orders, items, products) if gross is None else gross
     spent = costs.groupBy(month_start("cost_date").alias("month")).agg(
         money_sum("amount").alias("total_costs")
     )
     return (
-        gross.join(spent, "month", "inner")
+        gross.select("month", "gross_profit").join(spent, "month", "inner")
         .withColumn("net_profit", (F.col("gross_profit") - F.col("total_costs")).cast(MONEY_SUM))
         .orderBy("month")
     )

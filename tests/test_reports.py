@@ -6,8 +6,9 @@ import functools
 
 import pytest
 
-from ledgerlens.plans import models, reports
+from ledgerlens.plans import jobs, models, reports
 from ledgerlens.plans.sql import sql_text
+from ledgerlens.sources.tables import open_tables
 from tests.oracle import assert_same_rows, run_sql
 
 AS_OF = "2025-01-01"
@@ -49,3 +50,19 @@ def test_model_matches_sql(spark, checked_dir, name):
     cols, want = run_sql(checked_dir, sql_text(name))
     assert df.columns == cols
     assert_same_rows(df.collect(), want)
+
+
+def test_batch_gives_each_report_as_it_is_alone(spark, checked_dir):
+    batch = jobs.business_reports(open_tables(spark, checked_dir))
+    assert list(batch) == list(jobs.REPORT_NAMES)
+    for name, df in batch.items():
+        alone = getattr(reports, f"{name}_job")(spark, checked_dir)
+        assert df.columns == alone.columns
+        assert_same_rows(df.collect(), alone.collect(), ordered=True)
+
+
+def test_batch_sums_order_lines_once_for_several_reports(spark, sf0001):
+    batch = jobs.business_reports(open_tables(spark, sf0001))
+    reads = [name for name, df in batch.items()
+             if "sales_order_items" in df._jdf.queryExecution().executedPlan().toString()]
+    assert reads == ["best_selling_products"]
